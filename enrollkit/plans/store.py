@@ -135,8 +135,10 @@ def snapshot_replace_load(
     """
     if store_path is None:
         store_path = shared_dir(spark, "tables", "enrollment_store_snapshots", load_time().strftime("%Y%m%dT%H%M%S%f"))
+    store = _read_store(spark, store_path)
+    if store is None:
         overwrite_parquet(enrollment_store(spark, data_dir), store_path, ["cutoff_date"])
-    store = spark.read.schema(S.STORED_SCHEMA).parquet(store_path)
+        store = _read_store(spark, store_path)
     max_id = store.agg(F.max("id")).first()[0]
     offset = (max_id if max_id is not None else -1) + 1
     with_rules = quality.with_failed_rules(clean(spark, data_dir))
@@ -147,6 +149,18 @@ def snapshot_replace_load(
     return spark.read.schema(S.STORED_SCHEMA).parquet(store_path).select(*S.STORED_COLUMNS)
 
 
+def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The store at ``path``, or None when nothing has been written there."""
+    try:
+        store = spark.read.schema(S.STORED_SCHEMA).parquet(path)
+        store.limit(1).count()
+        return store
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
 def clustered_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the stored table partitioned by period and clustered by workshop, age, sex."""
     path = _table_path(spark, "enrollment_store_clustered", target)
