@@ -17,7 +17,7 @@ from enrollkit.plans.landing import land_extracts
 from enrollkit.plans.publish import published_summary
 from enrollkit.plans.store import clean_and_store
 from enrollkit.session import fresh_dir
-from enrollkit.sinks import publish_tables
+from enrollkit.sinks import publish_tables, run_concurrently
 from enrollkit.operators.marts import MARTS
 from enrollkit.sources.tables import enrollment_raw
 
@@ -56,11 +56,16 @@ RUN_REPORTS = {
 def workshop_analysis_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run everything once; return ``step, name, path, rows`` of every table written."""
     base = target or fresh_dir(spark, "analysis_run")
-    landed = land_extracts(spark, data_dir, f"{base}/landing")
     raw = enrollment_raw(spark, data_dir)
-    report_dir = publish_tables(spark, {n: build(raw) for n, build in RUN_REPORTS.items()}, f"{base}/reports")
-    clean_and_store(spark, data_dir, f"{base}/enrollment_clean")
-    mart_dir = publish_tables(spark, {n: build(raw) for n, build in MARTS.items()}, f"{base}/marts")
+    done = run_concurrently({
+        "land": lambda: land_extracts(spark, data_dir, f"{base}/landing"),
+        "reports": lambda: publish_tables(
+            spark, {n: build(raw) for n, build in RUN_REPORTS.items()}, f"{base}/reports"),
+        "clean": lambda: clean_and_store(spark, data_dir, f"{base}/enrollment_clean"),
+        "marts": lambda: publish_tables(
+            spark, {n: build(raw) for n, build in MARTS.items()}, f"{base}/marts"),
+    }, max_parallel=4)
+    landed, report_dir, mart_dir = done["land"], done["reports"], done["marts"]
 
     def step(name: str, df: DataFrame, path: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(

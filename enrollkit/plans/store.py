@@ -19,6 +19,7 @@ from enrollkit.sinks import (
     clustered_write as write_clustered,
     overwrite_parquet,
     replace_partitions,
+    run_concurrently,
 )
 from enrollkit.sources.tables import enrollment_raw, enrollment_store
 
@@ -93,8 +94,6 @@ def build_stored_table(
             raise RejectedRowsError(f"row breaks {', '.join(first['failed_rules'])}")
     valid = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
     stored = quality.stamp_rows(quality.conform_types(valid), as_of or load_time())
-    overwrite_parquet(stored.select(*S.STORED_COLUMNS), f"{base}/stored")
-    overwrite_parquet(refused, f"{base}/quarantine")
     counts = checked.agg(
         *[F.count_if(F.array_contains("failed_rules", n)).alias(n) for n in quality.RULE_NAMES]
     ).selectExpr(
@@ -102,7 +101,11 @@ def build_stored_table(
         + ", ".join(f"'{n}', `{n}`" for n in quality.RULE_NAMES)
         + ") AS (rule, failures)"
     )
-    overwrite_parquet(counts, f"{base}/rule_failures")
+    run_concurrently({
+        "stored": lambda: overwrite_parquet(stored.select(*S.STORED_COLUMNS), f"{base}/stored"),
+        "quarantine": lambda: overwrite_parquet(refused, f"{base}/quarantine"),
+        "rule_failures": lambda: overwrite_parquet(counts, f"{base}/rule_failures"),
+    })
     return spark.read.schema(S.STORED_SCHEMA).parquet(f"{base}/stored")
 
 

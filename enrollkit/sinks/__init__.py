@@ -10,6 +10,7 @@ from enrollkit.sinks.writers import (
     overwrite_parquet,
     publish_tables,
     replace_partitions,
+    run_concurrently,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "overwrite_parquet",
     "publish_tables",
     "replace_partitions",
+    "run_concurrently",
 ]

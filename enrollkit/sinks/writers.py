@@ -7,7 +7,8 @@ instead of leaving old and new tables mixed behind a successful exit.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +110,24 @@ def overwrite_jdbc(
 
 _POINTER = "_LATEST"
 
+# Independent table writes submitted to Spark at once; small jobs then share
+# the cluster's cores instead of running one after another.
+MAX_PARALLEL_WRITES = 8
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> str:
+
+def run_concurrently(tasks: Mapping[str, Callable[[], object]],
+                     max_parallel: int = MAX_PARALLEL_WRITES) -> dict[str, object]:
+    """Run independent Spark actions from a small thread pool; the first
+    failure is raised after every started action has finished."""
+    if max_parallel <= 1 or len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str,
+                   max_parallel: int = MAX_PARALLEL_WRITES) -> str:
     """Write every table under a new run folder of ``target``, then mark it current.
 
     Tables go to ``<target>/runs/<run_id>/<name>``; only after all of them
@@ -120,8 +137,11 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target:
     """
     run_id = uuid.uuid4().hex
     run_dir = f"{target.rstrip('/')}/runs/{run_id}"
-    for name, df in tables.items():
-        overwrite_parquet(df, f"{run_dir}/{name}")
+    run_concurrently(
+        {name: (lambda df=df, name=name: overwrite_parquet(df, f"{run_dir}/{name}"))
+         for name, df in tables.items()},
+        max_parallel,
+    )
     pointer = spark.createDataFrame([(run_id,)], T.StructType([T.StructField("run_id", T.StringType())]))
     pointer.coalesce(1).write.mode("overwrite").json(f"{target.rstrip('/')}/{_POINTER}")
     return run_dir
