@@ -15,9 +15,12 @@ from enrollkit.operators import (
 )
 from enrollkit.plans import catalog, landing, store
 from enrollkit.plans import reports as jobs
+from enrollkit.sources import delimited
 from tests.compare import assert_same
 
 CASES = {
+    "csv_scan": (landing.csv_scan, delimited.CSV_SCAN_SQL),
+    "malformed_extract_lines": (landing.malformed_extract_lines, delimited.MALFORMED_EXTRACT_LINES_SQL),
     "clean_and_store": (store.clean_and_store, cleaning.CLEAN_ENROLLMENTS_SQL),
     "extract_reconciliation": (landing.extract_reconciliation, reconciliation.EXTRACT_RECONCILIATION_SQL),
     "sql_over_views": (catalog.sql_over_views, catalog.SQL_OVER_VIEWS_SQL),
