@@ -142,7 +142,7 @@ CONFORM_TYPES_SQL = "SELECT " + ", ".join(
 ) + f" FROM ({CLEAN_ENROLLMENTS_SQL})"
 
 
-def _duck_rules() -> list[tuple[str, str]]:
+def duck_rules() -> list[tuple[str, str]]:
     rules = [(f"{c}_not_null", f"{c} IS NULL") for c in S.NOT_NULL_FIELDS]
     rules.append(("age_range", f"coalesce(NOT age BETWEEN {S.AGE_MIN} AND {S.AGE_MAX}, false)"))
     rules.append(("sex_allowed", "coalesce(sex NOT IN ('M', 'F', 'Masculino', 'Femenino'), false)"))
@@ -155,17 +155,17 @@ def _duck_rules() -> list[tuple[str, str]]:
     return rules
 
 
-_RECAPITALISED = "SELECT * REPLACE (upper(substr(sex, 1, 1)) || lower(substr(sex, 2)) AS sex) FROM ({})".format(
+RECAPITALISED_SQL = "SELECT * REPLACE (upper(substr(sex, 1, 1)) || lower(substr(sex, 2)) AS sex) FROM ({})".format(
     CLEAN_ENROLLMENTS_SQL
 )
 
 CONSTRAINT_FAILURE_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS rule, count(*) FILTER (WHERE {cond}) AS failures FROM ({_RECAPITALISED})"
-    for name, cond in _duck_rules()
+    f"SELECT '{name}' AS rule, count(*) FILTER (WHERE {cond}) AS failures FROM ({RECAPITALISED_SQL})"
+    for name, cond in duck_rules()
 )
 
 QUARANTINED_ROWS_SQL = (
     "SELECT * FROM (SELECT " + ", ".join(S.CLEAN_COLUMNS) + ", list_filter(["
-    + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in _duck_rules())
-    + f"], lambda x: x IS NOT NULL) AS failed_rules FROM ({_RECAPITALISED})) WHERE len(failed_rules) > 0"
+    + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in duck_rules())
+    + f"], lambda x: x IS NOT NULL) AS failed_rules FROM ({RECAPITALISED_SQL})) WHERE len(failed_rules) > 0"
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollkit.operators import approx, joins, marts, order_stats, ranking, reports
+from enrollkit.operators import approx, audits, joins, marts, order_stats, ranking, reports
 from enrollkit.operators import cleaning
 from enrollkit.sources.tables import enrollment_raw
 
@@ -199,3 +199,7 @@ def approx_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_price_quartiles(_raw(spark, data_dir))
+
+
+def repeat_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.repeat_enrollments(_raw(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollkit import schema as S
-from enrollkit.operators import cleaning, marts, quality, views
+from enrollkit.operators import audits, cleaning, marts, quality, views
 from enrollkit.session import shared_dir
 from enrollkit.sinks import (
     checkpointed,
@@ -181,3 +181,9 @@ def view_geographic_distribution(spark: SparkSession, data_dir: str) -> DataFram
 
 def view_demographic_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_demographic_bands(enrollment_store(spark, data_dir))
+
+
+def store_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cutoff date: stored rows, valid rows of the folder's new load, and the load's action."""
+    load = quality.valid_rows(clean(spark, data_dir))
+    return audits.store_load_coverage(enrollment_store(spark, data_dir), load)

@@ -3,6 +3,7 @@
 import pytest
 
 from enrollkit.operators import (
+    audits,
     cleaning,
     joins,
     marts,
@@ -19,6 +20,9 @@ from enrollkit.sources import delimited
 from tests.compare import assert_same
 
 CASES = {
+    "repeat_enrollments": (jobs.repeat_enrollments, audits.REPEAT_ENROLLMENTS_SQL),
+    "store_load_coverage": (store.store_load_coverage, audits.STORE_LOAD_COVERAGE_SQL),
+    "text_extract_reconciliation": (landing.text_extract_reconciliation, audits.TEXT_EXTRACT_RECONCILIATION_SQL),
     "csv_scan": (landing.csv_scan, delimited.CSV_SCAN_SQL),
     "malformed_extract_lines": (landing.malformed_extract_lines, delimited.MALFORMED_EXTRACT_LINES_SQL),
     "clean_and_store": (store.clean_and_store, cleaning.CLEAN_ENROLLMENTS_SQL),
