@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from enrollkit.functions import AGE_GROUP, band
 from enrollkit.operators import duck
 from enrollkit.operators.reports import age_group_summary, workshop_totals
+from enrollkit.sinks.writers import checkpointed
 
 # Summaries up to this many rows are broadcast to every task.
 MAX_BROADCAST_ROWS = 200_000
@@ -33,12 +34,15 @@ def join_summary(
 ) -> DataFrame:
     """Inner equi-join of many ``lines`` with a per-key ``summary``.
 
-    The summary's row count is checked first (one small job over aggregated
-    data).  Under ``max_broadcast_rows`` it is broadcast; otherwise each
+    The summary is checkpointed and its row count checked first (one small
+    job over aggregated data).  Under ``max_broadcast_rows`` it is broadcast; otherwise each
     line draws a salt from a hash of its own columns and each summary row is
     repeated once per salt value, so no key lands on a single task.
     """
     on = list(on)
+    # Materialise the summary once: it is both measured and joined, and a
+    # reliable checkpoint keeps it across lost executors.
+    summary = checkpointed(summary)
     if summary.count() <= max_broadcast_rows:
         return lines.join(F.broadcast(summary), on, "inner")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(salt_buckets))

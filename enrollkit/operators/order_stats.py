@@ -14,18 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of rank buckets; bounds the single-partition work to this many rows.
+# Least number of rank buckets (the shuffle partition count is used when
+# larger); the only single-partition step handles one row per bucket.
 RANK_BUCKETS = 64
 # Accuracy of the approximate cut points (only their balance depends on it).
 CUT_ACCURACY = 1000
 
 
-def value_ranks(values: DataFrame, column: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+def value_ranks(values: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
     """Distinct non-NULL values of ``column`` with exact cumulative ranks.
 
     Output: ``value, multiplicity, first_rank, last_rank, n`` where ranks are
     1-based positions in ascending order and ``n`` is the number of values.
     """
+    if buckets is None:
+        shuffle = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(RANK_BUCKETS, shuffle)
     counted = (
         values.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("value"))

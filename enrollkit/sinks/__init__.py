@@ -8,6 +8,7 @@ from enrollkit.sinks.writers import (
     latest_published,
     overwrite_jdbc,
     overwrite_parquet,
+    partitions_for,
     publish_tables,
     replace_partitions,
     run_concurrently,
@@ -21,6 +22,7 @@ __all__ = [
     "latest_published",
     "overwrite_jdbc",
     "overwrite_parquet",
+    "partitions_for",
     "publish_tables",
     "replace_partitions",
     "run_concurrently",

@@ -6,6 +6,7 @@ instead of leaving old and new tables mixed behind a successful exit.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,20 @@ CLUSTER_COLUMNS: tuple[str, ...] = ("workshop", "age", "sex")
 BLOOM_COLUMNS: tuple[str, ...] = ("student_id", "geo_code")
 
 
+# Rows per output file (and per task) when a job lays data out itself.
+ROWS_PER_FILE = 2_000_000
+
+
+def partitions_for(df: DataFrame, rows_per_partition: int = ROWS_PER_FILE) -> int:
+    """Partitions that give about ``rows_per_partition`` rows each.
+
+    Counting a Parquet scan reads only metadata or one column, so this is
+    cheap next to the shuffle it sizes; it keeps range-partitioned writes
+    from producing a few huge files at scale or many tiny ones when small.
+    """
+    return max(1, math.ceil(df.count() / rows_per_partition))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialised to the shared checkpoint folder, lineage cut.
 
@@ -73,7 +88,7 @@ def clustered_write(
     filters serve equality lookups on the named columns.
     """
     keys = [*partition_by, *cluster_by]
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or partitions_for(df)
     laid_out = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     writer = laid_out.write.mode("overwrite")
     for c in bloom_columns:
