@@ -169,3 +169,15 @@ CLEAN_WORKSHOP_SUMMARY_SQL = _SUMMARY_SELECT + (
     " FROM enrollment_raw WHERE age BETWEEN 0 AND 120"
     " AND sex IN ('M', 'F', 'MASCULINO', 'FEMENINO') GROUP BY workshop"
 )
+
+# Everything but the generated id and analysis time; groups the table refuses
+# (NULL workshop, means outside their decimal types) are left out.
+TYPED_WORKSHOP_SUMMARY_VALUES_SQL = f"""
+SELECT * FROM (
+  SELECT workshop, CAST(count(*) AS INTEGER) AS enrollments,
+         {duck.half_up_mean('age', 2, 5)} AS avg_age,
+         {duck.half_up_mean('total_price', 2, 10)} AS avg_price,
+         CAST(count(DISTINCT student_id) AS INTEGER) AS unique_students
+  FROM enrollment_raw WHERE workshop IS NOT NULL GROUP BY workshop
+)
+"""

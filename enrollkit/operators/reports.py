@@ -238,6 +238,10 @@ SELECT extract_id, line_no, upper(sex) AS sex_upper,
 FROM enrollment_raw
 """
 
+PREVIEW_SQL = f"""
+SELECT {', '.join(S.RAW_COLUMNS)} FROM enrollment_raw ORDER BY extract_id, line_no LIMIT 20
+"""
+
 PROJECT_LIMIT_SQL = """
 SELECT student_id, workshop, age FROM enrollment_raw
 ORDER BY extract_id, line_no LIMIT 5

@@ -187,3 +187,6 @@ def store_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cutoff date: stored rows, valid rows of the folder's new load, and the load's action."""
     load = quality.valid_rows(clean(spark, data_dir))
     return audits.store_load_coverage(enrollment_store(spark, data_dir), load)
+
+
+CLUSTERED_WRITE_SQL = f"SELECT {', '.join(S.STORED_COLUMNS)} FROM enrollment_store"

@@ -155,3 +155,18 @@ def streaming_cutoff_window_counts(spark: SparkSession, data_dir: str, out_dir:
                 [], "window_start timestamp, window_end timestamp, enrollments bigint"
             )
         raise
+
+
+STREAMING_DAILY_INTAKE_SQL = """
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS intake_day, workshop, count(*) AS lines
+FROM (SELECT DISTINCT extract_id, line_no, loaded_at, workshop FROM enrollment_raw)
+GROUP BY 1, 2
+"""
+
+STREAMING_WORKSHOP_TOTALS_SQL = """
+SELECT workshop, count(*) AS enrollments,
+       CAST(sum(CAST(CAST(total_price AS VARCHAR) AS DECIMAL(38,3))) AS DOUBLE) AS revenue,
+       count(DISTINCT student_id) AS unique_students
+FROM (SELECT DISTINCT extract_id, line_no, workshop, student_id, total_price FROM enrollment_raw)
+GROUP BY workshop
+"""

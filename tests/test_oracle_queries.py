@@ -15,11 +15,14 @@ from enrollkit.operators import (
     views,
 )
 from enrollkit.plans import catalog, landing, store
+from enrollkit.streaming import intake
 from enrollkit.plans import reports as jobs
 from enrollkit.sources import delimited
 from tests.compare import assert_same
 
 CASES = {
+    "preview": (jobs.preview, reports.PREVIEW_SQL),
+    "clustered_write": (store.clustered_write, store.CLUSTERED_WRITE_SQL),
     "repeat_enrollments": (jobs.repeat_enrollments, audits.REPEAT_ENROLLMENTS_SQL),
     "store_load_coverage": (store.store_load_coverage, audits.STORE_LOAD_COVERAGE_SQL),
     "text_extract_reconciliation": (landing.text_extract_reconciliation, audits.TEXT_EXTRACT_RECONCILIATION_SQL),
@@ -93,3 +96,26 @@ def test_matches_duckdb_small(spark, small_dir, name):
 def test_matches_duckdb_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), odd_dir, sql, TOLERANT.get(name, 0.0))
+
+
+def test_typed_workshop_summary_values(spark, small_dir, scratch_dir):
+    import datetime as dt
+
+    as_of = dt.datetime(2025, 1, 31, 8, 0)
+    out = store.typed_workshop_summary(spark, small_dir, as_of=as_of, target=scratch_dir)
+    assert out.select("id").distinct().count() == out.count()
+    assert out.where(out.analyzed_at != as_of).count() == 0
+    assert_same(out.drop("id", "analyzed_at"), small_dir, marts.TYPED_WORKSHOP_SUMMARY_VALUES_SQL)
+    rejected = spark.read.parquet(f"{scratch_dir}/rejected").collect()
+    assert [r["reason"] for r in rejected if r["workshop"] is None] == ["workshop_not_null"]
+
+
+def test_land_extracts_matches_distinct_lines(spark, odd_dir, scratch_dir):
+    assert_same(landing.land_extracts(spark, odd_dir, target=scratch_dir), odd_dir, landing.LAND_EXTRACTS_SQL)
+
+
+def test_streaming_totals_match(spark, odd_dir, scratch_dir):
+    daily = intake.streaming_daily_intake(spark, odd_dir, out_dir=f"{scratch_dir}/d", checkpoint=f"{scratch_dir}/dc")
+    assert_same(daily, odd_dir, intake.STREAMING_DAILY_INTAKE_SQL)
+    totals = intake.streaming_workshop_totals(spark, odd_dir, out_dir=f"{scratch_dir}/t", checkpoint=f"{scratch_dir}/tc")
+    assert_same(totals, odd_dir, intake.STREAMING_WORKSHOP_TOTALS_SQL)
