@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the Spark operators' arithmetic exactly.
 
-Used only to write the reference statements (``*_SQL`` constants) that the
+Used only to write the DuckDB statements (``*_SQL`` constants) that the
 tests run in DuckDB against the same Parquet tables.
 """
 

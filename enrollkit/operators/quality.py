@@ -128,7 +128,7 @@ def stored_rows(clean: DataFrame, as_of, id_offset: Column | int = 0) -> DataFra
     return stamped.select(*S.STORED_COLUMNS)
 
 
-# -- reference statements (DuckDB) ---------------------------------------------
+# -- the same results stated in DuckDB SQL, for the tests -----------------------
 
 def _duck_price(p: str) -> str:
     return (

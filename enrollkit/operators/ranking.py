@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from enrollkit import schema as S
 from enrollkit.functions import PRICE_TIER, band, exact_mean
+from enrollkit.operators import duck
 
 
 def _n():
@@ -88,8 +89,6 @@ def district_popularity(raw: DataFrame) -> DataFrame:
     )
 
 
-_DUCK_MEAN = "(CAST(sum(CAST(CAST(total_price AS VARCHAR) AS DECIMAL(38,3))) AS DOUBLE) / count(total_price))"
-
 TOP_PRICES_PER_WORKSHOP_SQL = f"""
 SELECT * FROM (
   SELECT {', '.join(S.RAW_COLUMNS)},
@@ -105,7 +104,7 @@ ORDER BY total_price DESC NULLS LAST, workshop ASC NULLS FIRST LIMIT 5
 """
 
 ADULT_PRICE_RANKING_SQL = f"""
-SELECT workshop, {_DUCK_MEAN} AS avg_price, count(*) AS enrollments
+SELECT workshop, {duck.exact_mean('total_price')} AS avg_price, count(*) AS enrollments
 FROM enrollment_raw WHERE age BETWEEN 25 AND 45 GROUP BY workshop
 """
 

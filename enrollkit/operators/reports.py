@@ -221,7 +221,7 @@ def describe_prices(raw: DataFrame, columns=DESCRIBED_PRICES) -> DataFrame:
     )
 
 
-# -- reference statements (DuckDB) ---------------------------------------------
+# -- the same results stated in DuckDB SQL, for the tests -----------------------
 
 PRICE_METRICS_SQL = f"""
 SELECT extract_id, line_no,

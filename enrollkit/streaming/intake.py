@@ -28,6 +28,9 @@ DEDUP_DELAY = "7 days"
 CUTOFF_LATENESS = "14 days"
 # Width of the cutoff-date windows.
 CUTOFF_WINDOW = "7 days"
+# Version of the streaming plans' state layout; default state folders include
+# it, so a changed plan starts fresh instead of resuming incompatible state.
+STATE_VERSION = "v1"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, table: str = "enrollment_raw",
@@ -120,7 +123,7 @@ def run_available(query_df: DataFrame, out_dir: str, checkpoint: str, mode: str,
 
 def _work_dirs(spark: SparkSession, name: str, data_dir: str, out_dir: str | None,
                checkpoint: str | None):
-    base = shared_dir(spark, "streams", name, source_key(data_dir))
+    base = shared_dir(spark, "streams", name, STATE_VERSION, source_key(data_dir))
     return out_dir or f"{base}/output", checkpoint or f"{base}/checkpoint"
 
 
