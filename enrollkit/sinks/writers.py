@@ -78,6 +78,7 @@ def clustered_write(
     cluster_by: Sequence[str] = CLUSTER_COLUMNS,
     bloom_columns: Sequence[str] = BLOOM_COLUMNS,
     num_partitions: int | None = None,
+    tiebreak: Sequence[str] = ("id",),
 ) -> None:
     """Write ``df`` laid out for its frequent access paths, replacing ``path``.
 
@@ -85,9 +86,12 @@ def clustered_write(
     a contiguous key range (a hot workshop is split across tasks by age and
     sex), and sorting within tasks orders rows so Parquet row-group
     statistics let readers skip groups on the clustering keys.  Bloom
-    filters serve equality lookups on the named columns.
+    filters serve equality lookups on the named columns.  Unique
+    ``tiebreak`` columns (when present) end the range key, so even a single
+    (period, workshop, age, sex) value holding a third of the rows is split
+    across tasks.
     """
-    keys = [*partition_by, *cluster_by]
+    keys = [*partition_by, *cluster_by, *[c for c in tiebreak if c in df.columns]]
     parts = num_partitions or partitions_for(df)
     laid_out = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     writer = laid_out.write.mode("overwrite")
