@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollkit.operators.marts import MARTS
-from enrollkit.session import shared_dir
+from enrollkit.session import shared_dir, source_key
 from enrollkit.sinks import overwrite_jdbc, publish_tables
 from enrollkit.sources.tables import enrollment_raw
 
@@ -29,7 +29,7 @@ def publish_marts(spark: SparkSession, data_dir: str, target: str | None = None)
 
     Returns ``mart, path, rows`` of the published tables.
     """
-    target = target or shared_dir(spark, "marts")
+    target = target or shared_dir(spark, "marts", source_key(data_dir))
     raw = enrollment_raw(spark, data_dir)
     run_dir = publish_tables(spark, {name: build(raw) for name, build in MARTS.items()}, target)
     return published_summary(spark, run_dir, list(MARTS))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from enrollkit import schema as S
 from enrollkit.operators import audits, cleaning, marts, quality, views
-from enrollkit.session import shared_dir
+from enrollkit.session import shared_dir, source_key
 from enrollkit.sinks import (
     checkpointed,
     clustered_write as write_clustered,
@@ -29,8 +29,8 @@ def load_time() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def _table_path(spark: SparkSession, name: str, target: str | None) -> str:
-    return target or shared_dir(spark, "tables", name)
+def _table_path(spark: SparkSession, name: str, target: str | None, data_dir: str) -> str:
+    return target or shared_dir(spark, "tables", name, source_key(data_dir))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_and_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the cleaned-enrollment table with the cleaned lines; return it read back."""
-    path = _table_path(spark, "enrollment_clean", target)
+    path = _table_path(spark, "enrollment_clean", target, data_dir)
     overwrite_parquet(clean(spark, data_dir), path)
     return spark.read.parquet(path).select(*S.CLEAN_COLUMNS)
 
@@ -60,7 +60,7 @@ def stamp_rows(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Cleaned rows with a surrogate key and load times, written so the ids stay fixed."""
-    path = _table_path(spark, "enrollment_stamped", target)
+    path = _table_path(spark, "enrollment_stamped", target, data_dir)
     overwrite_parquet(quality.stamp_rows(clean(spark, data_dir), as_of or load_time()), path)
     return spark.read.parquet(path)
 
@@ -85,7 +85,7 @@ def build_stored_table(
     With ``fail_fast`` the job raises on the first refused row and writes
     nothing.  Returns the stored rows read back.
     """
-    base = _table_path(spark, "stored_build", target)
+    base = _table_path(spark, "stored_build", target, data_dir)
     checked = checkpointed(quality.with_failed_rules(clean(spark, data_dir)))
     refused = checked.where(F.size("failed_rules") > 0)
     if fail_fast:
@@ -113,7 +113,7 @@ def typed_workshop_summary(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Write the declared-shape workshop summary and its rejected groups; return the summary."""
-    base = _table_path(spark, "typed_workshop_summary", target)
+    base = _table_path(spark, "typed_workshop_summary", target, data_dir)
     summary, rejected = marts.typed_workshop_summary(enrollment_raw(spark, data_dir), as_of or load_time())
     overwrite_parquet(summary, f"{base}/summary")
     overwrite_parquet(rejected, f"{base}/rejected")
@@ -166,7 +166,7 @@ def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
 
 def clustered_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the stored table partitioned by period and clustered by workshop, age, sex."""
-    path = _table_path(spark, "enrollment_store_clustered", target)
+    path = _table_path(spark, "enrollment_store_clustered", target, data_dir)
     write_clustered(enrollment_store(spark, data_dir), path)
     return spark.read.schema(S.STORED_SCHEMA).parquet(path).select(*S.STORED_COLUMNS)
 

@@ -31,3 +31,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = _plan(jobs.older_enrollments(spark, small_dir))
     assert "PushedFilters: [IsNotNull(age), GreaterThan(age,25)]" in plan
     assert "ReadSchema: struct<age:int,workshop:string>" in plan
+
+
+def test_summary_joins_broadcast_the_checked_summary(spark, small_dir):
+    for job in (jobs.join_age_group, jobs.join_popular_workshops):
+        plan = _plan(job(spark, small_dir))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -82,3 +82,25 @@ def test_cutoff_windows_are_weekly_counts(spark, small_dir, dirs):
     for r in got.collect():
         assert (r["window_end"] - r["window_start"]).days == 7
         assert r["enrollments"] > 0
+
+
+def test_cutoff_windows_equal_closed_batch_windows(spark, odd_dir, dirs):
+    from enrollkit.functions import compact_date
+
+    out, cp = dirs
+    got = intake.streaming_cutoff_window_counts(spark, odd_dir, out_dir=out, checkpoint=cp)
+    timed = enrollment_raw(spark, odd_dir).withColumn(
+        "ts", compact_date("cutoff_date").cast("timestamp")
+    ).where(F.col("ts").isNotNull())
+    newest = timed.agg(F.max("ts")).first()[0]
+    lateness_days = int(intake.CUTOFF_LATENESS.split()[0])
+    import datetime as dt
+
+    watermark = newest - dt.timedelta(days=lateness_days)
+    expected = (
+        timed.groupBy(F.window("ts", intake.CUTOFF_WINDOW).alias("w"))
+        .agg(F.count(F.lit(1)).alias("enrollments"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "enrollments")
+        .where(F.col("window_end") <= F.lit(watermark))
+    )
+    assert _rows(got) == _rows(expected)
