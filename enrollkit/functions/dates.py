@@ -17,3 +17,12 @@ def compact_date(col: Column | str) -> Column:
     """
     c = as_col(col)
     return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+
+
+def timestamp_literal(value) -> Column:
+    """A zone-less timestamp literal with the wall-clock time of ``value``.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

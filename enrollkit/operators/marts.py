@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from enrollkit import schema as S
 from enrollkit.functions import exact_mean, exact_sum, half_up_mean
+from enrollkit.functions.dates import timestamp_literal
 from enrollkit.operators import duck
 from enrollkit.operators.cleaning import clean_enrollments
 
@@ -123,7 +124,7 @@ def typed_workshop_summary(raw: DataFrame, as_of) -> tuple[DataFrame, DataFrame]
         avg_age.alias("avg_age"),
         avg_price.alias("avg_price"),
         F.col("unique_students").cast("int").alias("unique_students"),
-        F.lit(as_of).cast("timestamp_ntz").alias("analyzed_at"),
+        timestamp_literal(as_of).alias("analyzed_at"),
     )
     rejected = checked.where(F.size("reasons") > 0).select(
         "workshop", "enrollments", F.array_join("reasons", ",").alias("reason")

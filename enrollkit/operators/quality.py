@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from enrollkit import schema as S
 from enrollkit.functions import STORED_SEX_LABELS, initial_capital, round_half_up
+from enrollkit.functions.dates import timestamp_literal
 from enrollkit.operators import duck
 from enrollkit.operators.cleaning import CLEAN_ENROLLMENTS_SQL
 
@@ -112,7 +113,7 @@ def stamp_rows(df: DataFrame, as_of) -> DataFrame:
     Ids are unique, not dense: ``monotonically_increasing_id`` needs no
     shuffle.  They are fixed only once written; write before reading twice.
     """
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = timestamp_literal(as_of)
     return df.select(
         "*",
         F.monotonically_increasing_id().alias("id"),

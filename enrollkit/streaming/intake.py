@@ -42,6 +42,11 @@ def line_stream(spark: SparkSession, landing_dir: str, table: str = "enrollment_
     return reader.parquet(landing_dir)
 
 
+def utc_date(col: str):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / 86_400_000_000).cast("int"))
+
+
 def _unique_lines(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     return lines.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(list(S.LINE_KEY))
 
@@ -49,7 +54,7 @@ def _unique_lines(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 def daily_intake(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Distinct lines per UTC intake day and workshop (streaming aggregate)."""
     return _unique_lines(lines, delay).groupBy(
-        F.to_date(F.col("loaded_at")).alias("intake_day"), "workshop"
+        utc_date("loaded_at").alias("intake_day"), "workshop"
     ).agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -81,7 +86,9 @@ def cutoff_window_counts(lines: DataFrame, lateness: str = CUTOFF_LATENESS,
     Lines without a valid cutoff date have no event time and are left out;
     lines arriving after their window closed are dropped.
     """
-    timed = lines.withColumn("cutoff_ts", compact_date("cutoff_date").cast("timestamp")).where(
+    # UTC midnight of the cutoff date, so windows do not move with the session zone.
+    midnight = F.timestamp_seconds(F.unix_date(compact_date("cutoff_date")).cast("bigint") * 86_400)
+    timed = lines.withColumn("cutoff_ts", midnight).where(
         F.col("cutoff_ts").isNotNull()
     )
     return (

@@ -147,6 +147,17 @@ def test_build_stored_table(spark, small_dir, scratch_dir):
                                  fail_fast=True)
 
 
+def test_load_times_do_not_shift_with_the_session_zone(spark, small_dir, scratch_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        stamped = store.stamp_rows(spark, small_dir, as_of=AS_OF, target=scratch_dir)
+        values = {r[0] for r in stamped.select("created_at").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert values == {AS_OF}
+
+
 def test_stamp_rows_ids_are_unique_and_stable(spark, small_dir, scratch_dir):
     stamped = store.stamp_rows(spark, small_dir, as_of=AS_OF, target=scratch_dir)
     first = _rows(stamped.select("id", "student_id"))

@@ -104,3 +104,20 @@ def test_cutoff_windows_equal_closed_batch_windows(spark, odd_dir, dirs):
         .where(F.col("window_end") <= F.lit(watermark))
     )
     assert _rows(got) == _rows(expected)
+
+
+def test_intake_days_are_utc_dates_in_any_session_zone(spark, small_dir, scratch_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+    try:
+        got = _rows(intake.streaming_daily_intake(
+            spark, small_dir, out_dir=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/cp"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    raw = enrollment_raw(spark, small_dir)
+    expected = (
+        raw.dropDuplicates(list(S.LINE_KEY))
+        .groupBy(F.to_date("loaded_at").alias("intake_day"), "workshop")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    assert got == _rows(expected)
