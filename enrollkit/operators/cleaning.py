@@ -37,7 +37,7 @@ def clean_enrollments(df: DataFrame) -> DataFrame:
     return parse_compact_dates(kept).select(*S.CLEAN_COLUMNS)
 
 
-_RAW_SELECT = ", ".join(S.RAW_COLUMNS)
+_RAW_SELECT = duck.RAW_SELECT
 
 FILTER_VALID_AGE_SQL = f"SELECT {_RAW_SELECT} FROM enrollment_raw WHERE age BETWEEN 0 AND 120"
 
@@ -46,7 +46,9 @@ FILTER_VALID_SEX_SQL = (
 )
 
 PARSE_COMPACT_DATES_SQL = "SELECT " + ", ".join(
-    duck.compact_date(c) + f" AS {c}" if c in S.DATE_FIELDS else c for c in S.RAW_COLUMNS
+    duck.compact_date(c) + f" AS {c}" if c in S.DATE_FIELDS
+    else f"{duck.utc(c)} AS {c}" if c == "loaded_at" else c
+    for c in S.RAW_COLUMNS
 ) + " FROM enrollment_raw"
 
 CLEAN_ENROLLMENTS_SQL = "SELECT " + ", ".join(

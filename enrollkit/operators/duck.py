@@ -6,9 +6,19 @@ tests run in DuckDB against the same Parquet tables.
 
 from __future__ import annotations
 
+from enrollkit import schema as S
 from enrollkit.functions.numeric import MONEY_SCALE
 
 
+def utc(x: str) -> str:
+    """A zone-aware timestamp as zone-less UTC wall-clock time, as Spark returns it."""
+    return f"timezone('UTC', {x})"
+
+
+# The landed-line columns, load time as UTC wall-clock time.
+RAW_SELECT = ", ".join(f"{utc(c)} AS {c}" if c == "loaded_at" else c for c in S.RAW_COLUMNS)
+
+
 def money(x: str, scale: int = MONEY_SCALE) -> str:
     """The double's shortest decimal form as an exact decimal."""
     return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,{scale}))"

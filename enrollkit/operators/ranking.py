@@ -91,7 +91,7 @@ def district_popularity(raw: DataFrame) -> DataFrame:
 
 TOP_PRICES_PER_WORKSHOP_SQL = f"""
 SELECT * FROM (
-  SELECT {', '.join(S.RAW_COLUMNS)},
+  SELECT {duck.RAW_SELECT},
          CAST(row_number() OVER (PARTITION BY workshop
               ORDER BY total_price DESC NULLS LAST, extract_id, line_no) AS INTEGER) AS price_rank
   FROM enrollment_raw

@@ -68,6 +68,7 @@ SELECT f.extract_id, f.file_name, coalesce(p.landed_rows, 0) AS landed_rows,
        coalesce(p.distinct_lines, 0) AS distinct_lines,
        coalesce(p.landed_rows, 0) - coalesce(p.distinct_lines, 0) AS copied_rows,
        coalesce(p.late_rows, 0) AS late_rows, coalesce(p.cutoff_mismatches, 0) AS cutoff_mismatches,
-       p.first_loaded_at, p.last_loaded_at
+       timezone('UTC', p.first_loaded_at) AS first_loaded_at,
+       timezone('UTC', p.last_loaded_at) AS last_loaded_at
 FROM extract_files f LEFT JOIN per p ON f.extract_id = p.extract_id
 """

@@ -239,7 +239,7 @@ FROM enrollment_raw
 """
 
 PREVIEW_SQL = f"""
-SELECT {', '.join(S.RAW_COLUMNS)} FROM enrollment_raw ORDER BY extract_id, line_no LIMIT 20
+SELECT {duck.RAW_SELECT} FROM enrollment_raw ORDER BY extract_id, line_no LIMIT 20
 """
 
 PROJECT_LIMIT_SQL = """
