@@ -17,6 +17,7 @@ from enrollkit.session import shared_dir, source_key
 from enrollkit.sinks import (
     checkpointed,
     clustered_write as write_clustered,
+    overwrite_jdbc,
     overwrite_parquet,
     replace_partitions,
     run_concurrently,
@@ -44,6 +45,22 @@ def clean_and_store(spark: SparkSession, data_dir: str, target: str | None = Non
     return spark.read.parquet(path).select(*S.CLEAN_COLUMNS)
 
 
+def clean_and_store_jdbc(
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    truncate: bool = True,
+) -> None:
+    """Replace a database's enrollment table with the cleaned lines over JDBC.
+
+    Truncating (the default) keeps the table's declared columns and the
+    views that depend on it; a failed write raises.
+    """
+    overwrite_jdbc(clean(spark, data_dir), url, table, properties, truncate=truncate)
+
+
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conform_types(clean(spark, data_dir))
 
@@ -155,9 +172,7 @@ def snapshot_replace_load(
 def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """The store at ``path``, or None when nothing has been written there."""
     try:
-        store = spark.read.schema(S.STORED_SCHEMA).parquet(path)
-        store.limit(1).count()
-        return store
+        return spark.read.schema(S.STORED_SCHEMA).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
