@@ -30,7 +30,7 @@ CUTOFF_LATENESS = "14 days"
 CUTOFF_WINDOW = "7 days"
 # Version of the streaming plans' state layout; default state folders include
 # it, so a changed plan starts fresh instead of resuming incompatible state.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, table: str = "enrollment_raw",
