@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,20 +79,30 @@ def recapitalise_sex(clean: DataFrame) -> DataFrame:
 
 
 def with_failed_rules(clean: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Recapitalised rows plus ``failed_rules``: names of the rules each breaks, in rule order."""
+    """Recapitalised rows plus ``failed_rules``: names of the rules each breaks,
+    in rule order; NULL for rows that break none.
+
+    The names are built only for failing rows: one boolean test decides
+    first, so valid rows (the vast majority) allocate no array.
+    """
     rules = table_rules() if rules is None else list(rules)
+    broken = reduce(lambda a, b: a | b, [r.broken for r in rules])
     names = F.array_compact(F.array(*[F.when(r.broken, F.lit(r.name)) for r in rules]))
-    return recapitalise_sex(clean).withColumn("failed_rules", names)
+    return recapitalise_sex(clean).withColumn("failed_rules", F.when(broken, names))
+
+
+def is_refused() -> Column:
+    return F.col("failed_rules").isNotNull()
 
 
 def quarantined_rows(clean: DataFrame) -> DataFrame:
     """Rows the stored table would refuse, with ``failed_rules``; prices as input."""
-    return with_failed_rules(clean).where(F.size("failed_rules") > 0)
+    return with_failed_rules(clean).where(is_refused())
 
 
 def valid_rows(clean: DataFrame) -> DataFrame:
     """Rows the stored table accepts, recapitalised, prices still doubles."""
-    return with_failed_rules(clean).where(F.size("failed_rules") == 0).drop("failed_rules")
+    return with_failed_rules(clean).where(~is_refused()).drop("failed_rules")
 
 
 def constraint_failure_counts(clean: DataFrame) -> DataFrame:

@@ -104,12 +104,12 @@ def build_stored_table(
     """
     base = _table_path(spark, "stored_build", target, data_dir)
     checked = checkpointed(quality.with_failed_rules(clean(spark, data_dir)))
-    refused = checked.where(F.size("failed_rules") > 0)
+    refused = checked.where(quality.is_refused())
     if fail_fast:
         first = refused.select("failed_rules").first()
         if first is not None:
             raise RejectedRowsError(f"row breaks {', '.join(first['failed_rules'])}")
-    valid = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
+    valid = checked.where(~quality.is_refused()).drop("failed_rules")
     stored = quality.stamp_rows(quality.conform_types(valid), as_of or load_time())
     counts = checked.agg(
         *[F.count_if(F.array_contains("failed_rules", n)).alias(n) for n in quality.RULE_NAMES]
@@ -161,8 +161,7 @@ def snapshot_replace_load(
         store = _read_store(spark, store_path)
     max_id = store.agg(F.max("id")).first()[0]
     offset = (max_id if max_id is not None else -1) + 1
-    with_rules = quality.with_failed_rules(clean(spark, data_dir))
-    valid = with_rules.where(F.size("failed_rules") == 0).drop("failed_rules")
+    valid = quality.valid_rows(clean(spark, data_dir))
     stamped = quality.stamp_rows(quality.conform_types(valid), as_of or load_time())
     new_rows = stamped.withColumn("id", F.col("id") + F.lit(offset)).select(*S.STORED_COLUMNS)
     replace_partitions(new_rows, store_path, ["cutoff_date"])
