@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollkit.operators import approx, audits, joins, marts, order_stats, ranking, reports
+from enrollkit.operators import approx, audits, joins, marts, order_stats, ranking, reports, trends
 from enrollkit.operators import cleaning
 from enrollkit.sources.tables import enrollment_raw
 
@@ -203,3 +203,11 @@ def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeat_enrollments(_raw(spark, data_dir))
+
+
+def term_uptake_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.term_uptake_trend(_raw(spark, data_dir))
+
+
+def returning_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.returning_students(_raw(spark, data_dir))

@@ -12,6 +12,7 @@ from enrollkit.operators import (
     ranking,
     reconciliation,
     reports,
+    trends,
     views,
 )
 from enrollkit.plans import catalog, landing, store
@@ -21,6 +22,8 @@ from enrollkit.sources import delimited
 from tests.compare import assert_same
 
 CASES = {
+    "term_uptake_trend": (jobs.term_uptake_trend, trends.TERM_UPTAKE_TREND_SQL),
+    "returning_students": (jobs.returning_students, trends.RETURNING_STUDENTS_SQL),
     "preview": (jobs.preview, reports.PREVIEW_SQL),
     "clustered_write": (store.clustered_write, store.CLUSTERED_WRITE_SQL),
     "repeat_enrollments": (jobs.repeat_enrollments, audits.REPEAT_ENROLLMENTS_SQL),
