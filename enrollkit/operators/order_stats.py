@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrollkit.sinks.writers import checkpointed
+
 # Least number of rank buckets (the shuffle partition count is used when
 # larger); the only single-partition step handles one row per bucket.
 RANK_BUCKETS = 64
@@ -30,7 +32,8 @@ def value_ranks(values: DataFrame, column: str, buckets: int | None = None) -> D
     if buckets is None:
         shuffle = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(RANK_BUCKETS, shuffle)
-    counted = (
+    # Checkpointed: the distinct values feed both the cut points and the ranks.
+    counted = checkpointed(
         values.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("multiplicity"))
