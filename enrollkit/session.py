@@ -21,6 +21,11 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
+# Session key naming the shared folder when the cluster sets no
+# ``spark.checkpoint.dir`` (a static setting that cannot be added later).
+SHARED_DIR_KEY = "enrollkit.sharedDir"
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "enrollkit",
@@ -30,7 +35,8 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
-    ``checkpoint_dir`` is applied only when the cluster has not named one.
+    ``checkpoint_dir`` is used only when the cluster names no
+    ``spark.checkpoint.dir``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,15 +46,28 @@ def build_session(
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    if checkpoint_dir:
+        use_shared_dir(spark, checkpoint_dir)
     ensure_checkpoint_dir(spark)
     return spark
 
 
+def shared_root(spark: SparkSession) -> str | None:
+    """The cluster's ``spark.checkpoint.dir``, else the folder given to ``use_shared_dir``."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(SHARED_DIR_KEY, None)
+
+
+def use_shared_dir(spark: SparkSession, path: str) -> str:
+    """Use ``path`` as the shared folder, unless the cluster already names one."""
+    if not shared_root(spark):
+        spark.conf.set(SHARED_DIR_KEY, path)
+    ensure_checkpoint_dir(spark)
+    return shared_root(spark)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point the context's checkpoint directory at ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Point the context's checkpoint directory into the shared folder."""
+    root = shared_root(spark)
     if root and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root
@@ -56,7 +75,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the cluster's shared working folder (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = shared_root(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for written tables"

@@ -232,3 +232,12 @@ def test_delimited_files_read_from_disk(spark, small_dir, scratch_dir):
     from_disk = read_delimited_extract(spark, f"{local}/extract.csv").drop("extract_id")
     from_table = parse_extract_lines(lines.where(F.col("extract_id") == first)).drop("extract_id")
     assert _rows(from_disk) == _rows(from_table)
+
+
+def test_checkpointed_without_a_checkpoint_folder(spark, raw, monkeypatch):
+    from enrollkit.sinks import writers
+
+    monkeypatch.setattr(writers, "ensure_checkpoint_dir", lambda session: None)
+    summary = writers.checkpointed(reports.workshop_totals(raw))
+    assert _rows(summary) == _rows(reports.workshop_totals(raw))
+    assert summary.storageLevel.useDisk
