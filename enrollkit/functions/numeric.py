@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from enrollkit.functions._cols import as_col
 
-# Decimal places kept when summing money exactly: prices carry at most
-# three, and per-line rounded measures at most three.
+# Decimal places kept when summing money exactly.  Prices and the per-line
+# rounded measures carry at most three; a value with more places is rounded
+# half up to three before it is added.
 MONEY_SCALE = 3
 
 
