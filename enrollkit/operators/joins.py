@@ -31,8 +31,9 @@ def join_summary(
     on: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join of many ``lines`` with a per-key ``summary``.
+    """Equi-join (inner, or ``left_semi``) of many ``lines`` with a per-key ``summary``.
 
     The summary is checkpointed and its row count checked first (one small
     job over aggregated data).  Under ``max_broadcast_rows`` it is broadcast; otherwise each
@@ -44,11 +45,11 @@ def join_summary(
     # reliable checkpoint keeps it across lost executors.
     summary = checkpointed(summary)
     if summary.count() <= max_broadcast_rows:
-        return lines.join(F.broadcast(summary), on, "inner")
+        return lines.join(F.broadcast(summary), on, how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(salt_buckets))
     salted_lines = lines.withColumn("_salt", salt)
     salted_summary = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_lines.join(salted_summary, on + ["_salt"], "inner").drop("_salt")
+    return salted_lines.join(salted_summary, on + ["_salt"], how).drop("_salt")
 
 
 def join_age_group(raw: DataFrame, summary: DataFrame | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from enrollkit import schema as S
 from enrollkit.functions import PRICE_TIER, band, exact_mean
 from enrollkit.operators import duck
+from enrollkit.operators.joins import join_summary
 
 
 def _n():
@@ -23,13 +24,25 @@ def _n():
 def top_prices_per_workshop(raw: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` highest-priced lines of each workshop, with ``price_rank``.
 
-    NULL prices rank last; ties break by extract and line number.
+    NULL prices rank last; ties break by extract and line number; a line
+    landed twice gives two identical rows that tie fully.  Ranking runs on
+    the four key columns only (each task keeps its top ``k`` per workshop
+    before the shuffle); the winning lines, at most ``k`` per workshop, are
+    then fetched whole with a size-checked semi-join and ranked again, so
+    full rows are never sorted.
     """
     w = Window.partitionBy("workshop").orderBy(
         F.col("total_price").desc_nulls_last(), F.col("extract_id").asc(), F.col("line_no").asc()
     )
+    winners = (
+        raw.select("workshop", "total_price", "extract_id", "line_no")
+        .withColumn("price_rank", F.row_number().over(w))
+        .where(F.col("price_rank") <= k)
+        .select("extract_id", "line_no")
+    )
+    lines = join_summary(raw, winners, ["extract_id", "line_no"], how="left_semi")
     return (
-        raw.withColumn("price_rank", F.row_number().over(w))
+        lines.withColumn("price_rank", F.row_number().over(w))
         .where(F.col("price_rank") <= k)
         .select(*S.RAW_COLUMNS, "price_rank")
     )
