@@ -7,7 +7,8 @@ from enrollkit.streaming.intake import (
     streaming_cutoff_window_counts,
     streaming_daily_intake,
     streaming_workshop_totals,
-    workshop_student_totals,
+    workshop_line_deltas,
+    workshop_new_students,
 )
 
 __all__ = [
@@ -17,5 +18,6 @@ __all__ = [
     "streaming_cutoff_window_counts",
     "streaming_daily_intake",
     "streaming_workshop_totals",
-    "workshop_student_totals",
+    "workshop_line_deltas",
+    "workshop_new_students",
 ]

@@ -30,7 +30,7 @@ CUTOFF_LATENESS = "14 days"
 CUTOFF_WINDOW = "7 days"
 # Version of the streaming plans' state layout; default state folders include
 # it, so a changed plan starts fresh instead of resuming incompatible state.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, table: str = "enrollment_raw",
@@ -58,27 +58,37 @@ def daily_intake(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def workshop_student_totals(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Distinct lines, exact revenue and priced lines per (workshop, student).
+def workshop_line_deltas(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Each newly landed distinct line, as a stream (copies dropped)."""
+    return _unique_lines(lines, delay).select("workshop", "total_price")
 
-    Keyed by student as well as workshop so that distinct students per
-    workshop can be counted exactly from the state, which Spark keeps
-    partitioned across the cluster.
+
+def workshop_new_students(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Each (workshop, student) pair the first time it is seen, as a stream.
+
+    The pair state is keyed and spread over the cluster; it is what exact
+    distinct counting needs, and each batch only looks up its own pairs.
     """
-    return _unique_lines(lines, delay).groupBy("workshop", "student_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("total_price").cast(f"decimal(38,{MONEY_SCALE})")).alias("revenue"),
+    return (
+        _unique_lines(lines, delay)
+        .where(F.col("student_id").isNotNull())
+        .dropDuplicates(["workshop", "student_id"])
+        .select("workshop")
     )
 
 
-def _roll_up_workshops(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("workshop").agg(
-        F.sum("lines").alias("enrollments"),
-        F.sum("revenue").cast("double").alias("revenue"),
-        F.count("student_id").alias("unique_students"),
+def _line_totals(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("workshop").agg(
+        F.count(F.lit(1)).alias("enrollments"),
+        F.sum(F.col("total_price").cast(f"decimal(38,{MONEY_SCALE})")).alias("revenue"),
+        F.count("total_price").alias("priced_lines"),
     )
 
 
+def _student_totals(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("workshop").agg(F.count(F.lit(1)).alias("unique_students"))
+
+
 def cutoff_window_counts(lines: DataFrame, lateness: str = CUTOFF_LATENESS,
                          width: str = CUTOFF_WINDOW) -> DataFrame:
     """Enrollments per cutoff-date window, closed by a watermark on the cutoff date.
@@ -108,6 +118,38 @@ def _versioned_writer(out_dir: str, transform=None):
     return write
 
 
+def _accumulating_writer(out_dir: str, totals, keys: list[str]):
+    """foreachBatch writer adding a batch's per-key totals to the previous version.
+
+    Version ``batch_id`` = version before it + this batch's totals, so a
+    retried batch rewrites the same version and nothing is counted twice.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delta = totals(batch)
+        previous = _version_before(spark, out_dir, batch_id)
+        if previous is not None:
+            measures = [c for c in delta.columns if c not in keys]
+            delta = previous.unionByName(delta).groupBy(*keys).agg(
+                *[F.sum(c).alias(c) for c in measures]
+            )
+        delta.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id:012d}")
+    return write
+
+
+def _version_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    try:
+        versions = spark.read.parquet(out_dir)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    newest = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete result version written to ``out_dir``."""
     versions = spark.read.parquet(out_dir)
@@ -135,27 +177,68 @@ def _work_dirs(spark: SparkSession, name: str, data_dir: str, out_dir: str | Non
 
 
 def streaming_daily_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep intake per day and workshop current over the landing folder; return the latest."""
     out_dir, checkpoint = _work_dirs(spark, "daily_intake", data_dir, out_dir, checkpoint)
-    run_available(daily_intake(line_stream(spark, data_dir)), out_dir, checkpoint, "complete")
+    stream = line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    run_available(daily_intake(stream), out_dir, checkpoint, "complete")
     return latest_version(spark, out_dir)
 
 
 def streaming_workshop_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              checkpoint: str | None = None) -> DataFrame:
-    """Keep running totals per workshop over the landing folder; return the latest."""
+                              checkpoint: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep running totals per workshop over the landing folder; return the latest.
+
+    Two queries keep two small per-workshop tables current: one adds each
+    batch's distinct lines and revenue, the other each batch's newly seen
+    students.  A batch costs work in proportion to its own lines.
+    """
     out_dir, checkpoint = _work_dirs(spark, "workshop_totals", data_dir, out_dir, checkpoint)
-    run_available(workshop_student_totals(line_stream(spark, data_dir)), out_dir, checkpoint,
-                  "complete", transform=_roll_up_workshops)
-    return latest_version(spark, out_dir)
+    keys = ["workshop"]
+    for name, stream, totals in (
+        ("lines", workshop_line_deltas(line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)), _line_totals),
+        ("students", workshop_new_students(line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)), _student_totals),
+    ):
+        (
+            stream.writeStream.outputMode("append")
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+            .foreachBatch(_accumulating_writer(f"{out_dir}/{name}", totals, keys))
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+    lines = _latest_or_empty(spark, f"{out_dir}/lines",
+                             "workshop string, enrollments bigint, revenue decimal(38,3), priced_lines bigint")
+    students = _latest_or_empty(spark, f"{out_dir}/students", "workshop string, unique_students bigint")
+    joined = lines.alias("l").join(
+        students.alias("s"), F.col("l.workshop").eqNullSafe(F.col("s.workshop")), "left"
+    )
+    return joined.select(
+        F.col("l.workshop").alias("workshop"),
+        F.col("l.enrollments").alias("enrollments"),
+        F.when(F.col("l.priced_lines") > 0, F.col("l.revenue").cast("double")).alias("revenue"),
+        F.coalesce(F.col("s.unique_students"), F.lit(0).cast("bigint")).alias("unique_students"),
+    )
+
+
+def _latest_or_empty(spark: SparkSession, out_dir: str, empty_schema: str) -> DataFrame:
+    try:
+        return latest_version(spark, out_dir)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], empty_schema)
+        raise
 
 
 def streaming_cutoff_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                   checkpoint: str | None = None) -> DataFrame:
+                                   checkpoint: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Closed weekly cutoff-date windows over the landing folder; return all emitted."""
     out_dir, checkpoint = _work_dirs(spark, "cutoff_windows", data_dir, out_dir, checkpoint)
-    run_available(cutoff_window_counts(line_stream(spark, data_dir)), out_dir, checkpoint,
+    stream = line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    run_available(cutoff_window_counts(stream), out_dir, checkpoint,
                   "append", append=True)
     try:
         return spark.read.parquet(out_dir).drop("batch_id")

@@ -66,14 +66,27 @@ def test_stream_over_arriving_files(spark, small_dir, scratch_dir):
         for j, path in enumerate(sorted(glob.glob(f"{local}/landing/{part}/*.parquet"))):
             shutil.copy(path, f"{local}/source/enrollment_raw-{i}-{j}.parquet")
     got = intake.streaming_daily_intake(
-        spark, f"{scratch_dir}/source", out_dir=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/cp"
+        spark, f"{scratch_dir}/source", out_dir=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/cp",
+        max_files_per_trigger=1,
     )
+    unique = raw.dropDuplicates(list(S.LINE_KEY))
     expected = (
-        raw.dropDuplicates(list(S.LINE_KEY))
-        .groupBy(F.to_date("loaded_at").alias("intake_day"), "workshop")
+        unique.groupBy(F.to_date("loaded_at").alias("intake_day"), "workshop")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     assert _rows(got) == _rows(expected)
+    totals = intake.streaming_workshop_totals(
+        spark, f"{scratch_dir}/source", out_dir=f"{scratch_dir}/tout", checkpoint=f"{scratch_dir}/tcp",
+        max_files_per_trigger=1,
+    )
+    expected_totals = unique.groupBy("workshop").agg(
+        F.count(F.lit(1)).alias("enrollments"),
+        F.sum(F.col("total_price").cast("decimal(38,3)")).cast("double").alias("revenue"),
+        F.count_distinct("student_id").alias("unique_students"),
+    )
+    assert _rows(totals) == _rows(expected_totals)
+    versions = spark.read.parquet(f"{scratch_dir}/tout/lines").select("batch_id").distinct().count()
+    assert versions >= 2
 
 
 def test_cutoff_windows_are_weekly_counts(spark, small_dir, dirs):
