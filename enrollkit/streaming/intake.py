@@ -197,18 +197,21 @@ def streaming_workshop_totals(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out_dir, checkpoint = _work_dirs(spark, "workshop_totals", data_dir, out_dir, checkpoint)
     keys = ["workshop"]
-    for name, stream, totals in (
-        ("lines", workshop_line_deltas(line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)), _line_totals),
-        ("students", workshop_new_students(line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)), _student_totals),
-    ):
-        (
-            stream.writeStream.outputMode("append")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .foreachBatch(_accumulating_writer(f"{out_dir}/{name}", totals, keys))
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
+    started = [
+        stream.writeStream.outputMode("append")
+        .option("checkpointLocation", f"{checkpoint}/{name}")
+        .foreachBatch(_accumulating_writer(f"{out_dir}/{name}", totals, keys))
+        .trigger(availableNow=True)
+        .start()
+        for name, stream, totals in (
+            ("lines", workshop_line_deltas(
+                line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)), _line_totals),
+            ("students", workshop_new_students(
+                line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)), _student_totals),
         )
+    ]
+    for query in started:
+        query.awaitTermination()
     lines = _latest_or_empty(spark, f"{out_dir}/lines",
                              "workshop string, enrollments bigint, revenue decimal(38,3), priced_lines bigint")
     students = _latest_or_empty(spark, f"{out_dir}/students", "workshop string, unique_students bigint")
