@@ -105,6 +105,13 @@ def valid_rows(clean: DataFrame) -> DataFrame:
     return with_failed_rules(clean).where(~is_refused()).drop("failed_rules")
 
 
+def validate_constraints(clean: DataFrame) -> DataFrame:
+    """Every cleaned row, recapitalised, with ``failed_rules`` (empty when valid)."""
+    checked = with_failed_rules(clean)
+    empty = F.array().cast("array<string>")
+    return checked.withColumn("failed_rules", F.coalesce(F.col("failed_rules"), empty))
+
+
 def constraint_failure_counts(clean: DataFrame) -> DataFrame:
     """One row per rule (all 22, zeros included): rows breaking it.
 
@@ -181,3 +188,9 @@ QUARANTINED_ROWS_SQL = (
     + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in duck_rules())
     + f"], lambda x: x IS NOT NULL) AS failed_rules FROM ({RECAPITALISED_SQL})) WHERE len(failed_rules) > 0"
 )
+
+VALIDATE_CONSTRAINTS_SQL = (
+    "SELECT " + ", ".join(S.CLEAN_COLUMNS) + ", list_filter(["
+    + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in duck_rules())
+    + f"], lambda x: x IS NOT NULL) AS failed_rules FROM ({RECAPITALISED_SQL})"
+)

@@ -35,9 +35,20 @@ def _table_path(spark: SparkSession, name: str, target: str | None, data_dir: st
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines: valid age, allowed sex label, parsed dates last."""
     return cleaning.clean_enrollments(enrollment_raw(spark, data_dir))
 
 
+def clean_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning step alone, without replacing a stored table."""
+    return clean(spark, data_dir)
+
+
+def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned row with the names of the stored-table rules it breaks."""
+    return quality.validate_constraints(clean(spark, data_dir))
+
+
 def clean_and_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the cleaned-enrollment table with the cleaned lines; return it read back."""
     path = _table_path(spark, "enrollment_clean", target, data_dir)

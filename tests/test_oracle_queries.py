@@ -22,6 +22,8 @@ from enrollkit.sources import delimited
 from tests.compare import assert_same
 
 CASES = {
+    "clean_enrollments": (store.clean_enrollments, cleaning.CLEAN_ENROLLMENTS_SQL),
+    "validate_constraints": (store.validate_constraints, quality.VALIDATE_CONSTRAINTS_SQL),
     "term_uptake_trend": (jobs.term_uptake_trend, trends.TERM_UPTAKE_TREND_SQL),
     "returning_students": (jobs.returning_students, trends.RETURNING_STUDENTS_SQL),
     "preview": (jobs.preview, reports.PREVIEW_SQL),
