@@ -73,14 +73,17 @@ def clean_and_store_jdbc(
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines with prices as DECIMAL(10,2), rounded half up; NULL when a price does not fit."""
     return quality.conform_types(clean(spark, data_dir))
 
 
 def constraint_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored-table rule (all 22), the cleaned rows that would break it."""
     return quality.constraint_failure_counts(clean(spark, data_dir))
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows the stored table would refuse, with the names of the rules they break."""
     return quality.quarantined_rows(clean(spark, data_dir))
 
 
@@ -197,14 +200,17 @@ def clustered_write(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def view_enrollment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-workshop report on the stored table: counts, mean age, male/female counts, prices."""
     return views.view_enrollment_summary(enrollment_store(spark, data_dir))
 
 
 def view_geographic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored enrollments per department, province, district and area code."""
     return views.view_geographic_distribution(enrollment_store(spark, data_dir))
 
 
 def view_demographic_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored enrollments per five-way age band and sex, with mean price and variety."""
     return views.view_demographic_bands(enrollment_store(spark, data_dir))
 
 
