@@ -16,6 +16,8 @@ Layout:
 * ``enrollkit.sinks``       overwrite, partitioned and clustered writers
 * ``enrollkit.plans``       runnable jobs taking ``(spark, data_dir)``
 * ``enrollkit.streaming``   Structured Streaming intake and running totals
+
+Any job also runs from the command line: ``python -m enrollkit JOB DATA_DIR``.
 """
 
 __version__ = "0.1.0"

@@ -37,3 +37,10 @@ def test_summary_joins_broadcast_the_checked_summary(spark, small_dir):
     for job in (jobs.join_age_group, jobs.join_popular_workshops):
         plan = _plan(job(spark, small_dir))
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_marts_read_only_their_columns(spark, small_dir):
+    plan = _plan(jobs.mart_workshop_summary(spark, small_dir))
+    assert "ReadSchema: struct<student_id:string,age:int,workshop:string,venue:string,total_price:double>" in plan
+    plan = _plan(jobs.self_join_districts(spark, small_dir))
+    assert "ReadSchema: struct<workshop:string,district:string>" in plan
