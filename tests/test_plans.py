@@ -44,3 +44,8 @@ def test_marts_read_only_their_columns(spark, small_dir):
     assert "ReadSchema: struct<student_id:string,age:int,workshop:string,venue:string,total_price:double>" in plan
     plan = _plan(jobs.self_join_districts(spark, small_dir))
     assert "ReadSchema: struct<workshop:string,district:string>" in plan
+
+
+def test_reconciliation_broadcasts_the_file_list(spark, small_dir):
+    plan = _plan(landing.extract_reconciliation(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
