@@ -241,3 +241,15 @@ def test_checkpointed_without_a_checkpoint_folder(spark, raw, monkeypatch):
     summary = writers.checkpointed(reports.workshop_totals(raw))
     assert _rows(summary) == _rows(reports.workshop_totals(raw))
     assert summary.storageLevel.useDisk
+
+
+def test_failed_publish_keeps_the_previous_run(spark, raw, scratch_dir):
+    from enrollkit.sinks import latest_published, publish_tables
+
+    good = {"workshop_totals": reports.workshop_totals(raw), "row_count": reports.row_count(raw)}
+    first = publish_tables(spark, good, scratch_dir)
+    assert latest_published(spark, scratch_dir) == first
+    failing = raw.select(F.when(F.col("line_no") > 0, F.raise_error(F.lit("write failed"))).alias("x"))
+    with pytest.raises(Exception):
+        publish_tables(spark, {**good, "broken": failing}, scratch_dir)
+    assert latest_published(spark, scratch_dir) == first
