@@ -44,8 +44,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialised to the shared checkpoint folder, lineage cut.
 
     A reliable checkpoint survives lost executors, unlike a local one.  In a
-    session that names no ``spark.checkpoint.dir`` the frame is persisted to
-    memory and disk instead: lost blocks are then recomputed from lineage.
+    session with no shared folder (no ``spark.checkpoint.dir`` and none given
+    to ``build_session``) the frame is persisted to memory and disk instead:
+    lost blocks are then recomputed from lineage.
     """
     if ensure_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
