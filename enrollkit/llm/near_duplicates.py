@@ -241,3 +241,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
             F.coalesce(F.col("doc_id") == F.coalesce("found_id", "doc_id"), F.lit(True)).alias("kept"),
         )
     )
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """``documents`` without those that are in a group but not its first; see :func:`near_duplicate_groups`."""
+    copies = near_duplicate_groups(documents, percent).where("not kept").select("doc_id").distinct()
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
