@@ -14,6 +14,7 @@ elsewhere are compared: first as wholes, then the first copy of each by single w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from enrollkit.llm.staging import staged
 from enrollkit.llm.words import SPACED, mix, run_hashes, slices, word_hashes
 
 WINDOW_WORDS = 20
+#: Rounds beyond those after which every window still holds a symbol.
+MORE_ROUNDS = 4
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 _SPAN = "doc_id long, first int, last int, symbol long, span long"
 
@@ -36,57 +39,78 @@ def rounds_for(window: int) -> int:
     return max(0, int(np.log2((window + 1) / 2 + 1e-9)))
 
 
-def recompressed(words: np.ndarray, bounds: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Symbols(NamedTuple):
     """Symbols and, for each, the range of words that it depends on.
 
     A symbol that would be another one if the text went on has a range beyond its text.
     """
+
+    names: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def recompressed(words: np.ndarray, bounds: np.ndarray, rounds: int) -> Iterator[Symbols]:
+    """The symbols of all texts after each round, beginning with the words themselves."""
     symbols, low = words, np.arange(len(words))
     high = low + 1
     document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    yield Symbols(symbols, low, high)
     for k in range(rounds):
         right = (mix(symbols + np.uint64(k)) >> np.uint64(63)).astype(bool)
         same = document[1:] == document[:-1]
         pairs = np.append(~right[:-1] & right[1:] & same, False) if len(symbols) else right
-        second = np.roll(pairs, 1)
         # A single left symbol depends on its successor, a single right one on its predecessor.
         ends = np.append(np.where(same, high[1:], high[:-1] + 1), high[-1:] + 1)
         starts = np.append(low[:1] - 1, np.where(same, low[:-1], low[1:] - 1))
         named = np.where(pairs, mix(symbols * _PAIR + np.roll(symbols, -1)), symbols)
         high = np.where(~right, ends, high)
         low = np.where(right, starts, low)
-        keep = ~second
+        keep = ~np.roll(pairs, 1)
         symbols, low, high, document = named[keep], low[keep], high[keep], document[keep]
-    return symbols, low, high
+        yield Symbols(symbols, low, high)
 
 
-def spans(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, last window and symbol of the runs of windows that are filed under one symbol."""
-    symbols, low, high = recompressed(words, bounds, rounds_for(window))
-    starts = np.arange(max(0, len(words) - window + 1))
-    document = np.searchsorted(bounds, starts, side="right")
-    starts = starts[starts + window <= bounds[np.minimum(document, len(bounds) - 1)]]
-    if not len(starts):
-        return starts, starts, words[:0]
-    order = mix(symbols)
-    begin, end = np.searchsorted(low, starts), np.searchsorted(high, starts + window, side="right")
-    # The place of the least symbol of each range: from ranges of 1, 2, 4, ... symbols.
-    best = np.arange(len(symbols))
-    chosen = np.zeros(len(starts), dtype=np.int64)
-    length = end - begin
-    size = 1
+def _least(order: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The place of the least value of ``order`` in each range, from ranges of 1, 2, 4, ... values."""
+    best, chosen, length, size = np.arange(len(order)), np.zeros(len(begin), dtype=np.int64), end - begin, 1
     while True:
         now = np.flatnonzero((length >= size) & (length < 2 * size))
         a, b = best[begin[now]], best[end[now] - size]
         chosen[now] = np.where(order[b] < order[a], b, a)
         if 2 * size > length.max():
-            break
+            return chosen
         after = np.minimum(np.arange(len(best)) + size, len(best) - 1)
         best = np.where(order[best[after]] < order[best], best[after], best)
         size *= 2
-    new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (starts[1:] != starts[:-1] + 1)]))
+
+
+def spans(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, last window and symbol of the runs of windows that are filed under one symbol.
+
+    A window takes its symbol from the highest round that left one inside it, since
+    symbols of more words are rarer; among those, the one with the least hash.
+    """
+    starts = np.arange(max(0, len(words) - window + 1))
+    document = np.searchsorted(bounds, starts, side="right")
+    starts = starts[starts + window <= bounds[np.minimum(document, len(bounds) - 1)]]
+    sure = rounds_for(window)
+    rounds = list(recompressed(words, bounds, sure + MORE_ROUNDS))
+    place, names = np.zeros(len(starts), dtype=np.int64), np.zeros(len(starts), dtype=np.uint64)
+    left = np.arange(len(starts))
+    for k in range(sure + MORE_ROUNDS, sure - 1, -1):
+        symbols = rounds[k]
+        begin = np.searchsorted(symbols.low, starts[left])
+        end = np.searchsorted(symbols.high, starts[left] + window, side="right")
+        held = end > begin
+        now, left = left[held], left[~held]
+        if len(now):
+            chosen = _least(mix(symbols.names), begin[held], end[held])
+            place[now] = chosen * len(rounds) + k
+            names[now] = mix(symbols.names[chosen] + np.uint64(k))
+    new = np.flatnonzero(np.diff(place, prepend=-1) | (np.diff(starts, prepend=-2) != 1)) if len(starts) else left
     last = np.append(new[1:], len(starts)) - 1
-    return starts[new], starts[last], symbols[chosen[new]]
+    return starts[new], starts[last] if len(new) else starts, names[new]
 
 
 def _long(x: np.ndarray) -> pa.Array:

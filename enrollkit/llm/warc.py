@@ -28,6 +28,8 @@ from enrollkit.session import fresh_dir
 ARCHIVE_BYTES = 1 << 30
 #: Records with at most this gap between them are read at once, up to so many bytes.
 GAP_BYTES, READ_BYTES = 1 << 16, 8 << 20
+#: About so many bytes of records are read by one task.
+TASK_BYTES = 32 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _INDEX = "page_id {id}, url string, payload_digest string, file string, offset long, length long"
@@ -175,7 +177,8 @@ def read_archives(spark: SparkSession, index: DataFrame, folder: str, with_paylo
     are always those of the full payload. A record that does not match its digest raises an error.
     """
     kind = index.schema["page_id"].dataType.simpleString()
-    places = index.select("page_id", "file", "offset", "length").repartitionByRange("file", "offset")
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    places = index.select("page_id", "file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return places.sortWithinPartitions("file", "offset").mapInArrow(
         _read(folder, with_payload), _RECORD.format(id=kind)
     )
