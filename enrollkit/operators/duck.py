@@ -7,7 +7,9 @@ tests run in DuckDB against the same Parquet tables.
 from __future__ import annotations
 
 from enrollkit import schema as S
-from enrollkit.functions.numeric import MONEY_SCALE
+
+# Decimal places kept by the statements; the tables hold at most three.
+MONEY_SCALE = 6
 
 
 def utc(x: str) -> str:
@@ -38,9 +40,10 @@ def round_half_up(x: str, places: int) -> str:
 
 
 def half_up_mean(x: str, places: int = 2, precision: int = 10) -> str:
-    t = f"CAST(sum(CAST({x} AS DECIMAL(38,{places}))) * {10**places} AS HUGEINT)"
+    t = f"CAST(sum({money(x)}) * {10**MONEY_SCALE} AS HUGEINT)"
     n = f"count({x})"
-    units = f"(sign({t}) * ((2 * abs({t}) + {n}) // (2 * {n})))"
+    weight = f"({n} * {10 ** (MONEY_SCALE - places)})"
+    units = f"(sign({t}) * ((2 * abs({t}) + {weight}) // (2 * {weight})))"
     scaled = f"CAST({units} AS DECIMAL(38,{places})) / {10**places}"
     return f"CASE WHEN {n} > 0 THEN CAST({scaled} AS DECIMAL({precision},{places})) END"
 

@@ -11,14 +11,14 @@ first step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrollkit.sinks.writers import checkpointed
 
-# Least number of rank buckets (the shuffle partition count is used when
-# larger); the only single-partition step handles one row per bucket.
-RANK_BUCKETS = 64
+# Distinct values per rank bucket, about, and the least and largest number of
+# buckets; the only single-partition step handles one row per bucket.
+BUCKET_VALUES, LEAST_BUCKETS, MOST_BUCKETS = 1_000_000, 64, 10_000
 # Accuracy of the approximate cut points (only their balance depends on it).
 CUT_ACCURACY = 1000
 
@@ -29,22 +29,19 @@ def value_ranks(values: DataFrame, column: str, buckets: int | None = None) -> D
     Output: ``value, multiplicity, first_rank, last_rank, n`` where ranks are
     1-based positions in ascending order and ``n`` is the number of values.
     """
-    if buckets is None:
-        shuffle = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(RANK_BUCKETS, shuffle)
     # Checkpointed: the distinct values feed both the cut points and the ranks.
     counted = checkpointed(
         values.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("multiplicity"))
     )
+    if buckets is None:
+        buckets = min(MOST_BUCKETS, max(LEAST_BUCKETS, counted.count() // BUCKET_VALUES))
     fractions = [i / buckets for i in range(1, buckets)]
     cuts_row = counted.agg(F.percentile_approx("value", fractions, CUT_ACCURACY).alias("cuts")).first()
     cuts = sorted(set(cuts_row["cuts"] or []))
-    bucket: Column = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(F.col("value") > F.lit(cut), 1).otherwise(0)
-    bucketed = counted.withColumn("bucket", bucket)
+    below = F.filter(F.lit(cuts), lambda cut: cut < F.col("value")) if cuts else F.array()
+    bucketed = counted.withColumn("bucket", F.size(below))
     totals = bucketed.groupBy("bucket").agg(F.sum("multiplicity").alias("bucket_rows"))
     all_buckets = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(F.lit(0))

@@ -10,7 +10,9 @@ from enrollkit.sources.tables import enrollment_raw
 VIEW_DEFINITIONS: dict[str, str] = {
     "workshop_totals": """
         SELECT workshop, count(*) AS enrollments,
-               CAST(sum(CAST(total_price AS DECIMAL(38,3))) AS DOUBLE) / count(total_price) AS avg_price
+               coalesce(CASE WHEN count(total_price) = count(TRY_CAST(total_price AS DECIMAL(38,15)))
+                             THEN CAST(try_sum(TRY_CAST(total_price AS DECIMAL(38,15))) AS DOUBLE) END,
+                        sum(total_price)) / nullif(count(total_price), 0) AS avg_price
         FROM enrollments GROUP BY workshop""",
     "popular_workshops": """
         SELECT workshop, enrollments, avg_price FROM workshop_totals WHERE enrollments > 5""",

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enrollkit.operators import approx, audits, joins, marts, order_stats, ranking, reports, trends
 from enrollkit.operators import cleaning
+from enrollkit.session import shared_dir, source_key
+from enrollkit.sinks import overwrite_parquet
 from enrollkit.sources.tables import enrollment_raw
 
 
@@ -13,6 +15,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrollment_raw(spark, data_dir)
 
 
+def _replaced(spark: SparkSession, data_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace the table ``name`` kept for this data folder and return it read back."""
+    path = shared_dir(spark, "tables", name, source_key(data_dir))
+    overwrite_parquet(table, path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` lines ordered by extract and line number."""
     return reports.preview(_raw(spark, data_dir), n)
@@ -156,27 +165,27 @@ def price_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workshop and sex label: enrollments, age figures, distinct students."""
-    return marts.mart_demographic(_raw(spark, data_dir))
+    return _replaced(spark, data_dir, "mart_demographic", marts.mart_demographic(_raw(spark, data_dir)))
 
 
 def mart_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workshop: enrollments, price range and mean tariffs."""
-    return marts.mart_pricing(_raw(spark, data_dir))
+    return _replaced(spark, data_dir, "mart_pricing", marts.mart_pricing(_raw(spark, data_dir)))
 
 
 def mart_geographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and venue: enrollments, workshop variety, mean price, revenue."""
-    return marts.mart_geographic(_raw(spark, data_dir))
+    return _replaced(spark, data_dir, "mart_geographic", marts.mart_geographic(_raw(spark, data_dir)))
 
 
 def mart_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term and workshop: enrollments, distinct students, mean age."""
-    return marts.mart_temporal(_raw(spark, data_dir))
+    return _replaced(spark, data_dir, "mart_temporal", marts.mart_temporal(_raw(spark, data_dir)))
 
 
 def mart_workshop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workshop: enrollments, mean age and price, distinct students and venues."""
-    return marts.mart_workshop_summary(_raw(spark, data_dir))
+    return _replaced(spark, data_dir, "mart_workshop_summary", marts.mart_workshop_summary(_raw(spark, data_dir)))
 
 
 def clean_workshop_summary(spark: SparkSession, data_dir: str) -> DataFrame:

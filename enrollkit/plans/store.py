@@ -83,8 +83,14 @@ def constraint_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows the stored table would refuse, with the names of the rules they break."""
-    return quality.quarantined_rows(clean(spark, data_dir))
+    """Replace the quarantine table, kept apart from the stored one, and return it read back.
+
+    It holds the cleaned rows that the stored table would refuse, with the names of the
+    rules they break.
+    """
+    path = _table_path(spark, "enrollment_quarantine", None, data_dir)
+    overwrite_parquet(quality.quarantined_rows(clean(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def stamp_rows(

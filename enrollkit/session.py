@@ -8,6 +8,8 @@ shared file system every executor can reach, never a machine-local path.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,7 +50,6 @@ def build_session(
     spark = builder.getOrCreate()
     if checkpoint_dir:
         use_shared_dir(spark, checkpoint_dir)
-    ensure_checkpoint_dir(spark)
     return spark
 
 
@@ -61,26 +62,31 @@ def use_shared_dir(spark: SparkSession, path: str) -> str:
     """Use ``path`` as the shared folder, unless the cluster already names one."""
     if not shared_root(spark):
         spark.conf.set(SHARED_DIR_KEY, path)
-    ensure_checkpoint_dir(spark)
-    return shared_root(spark)
+    return ensure_checkpoint_dir(spark)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point the context's checkpoint directory into the shared folder."""
+def _required_root(spark: SparkSession) -> str:
+    """The shared folder; in local mode, where one machine does all work, a new one if none is named."""
     root = shared_root(spark)
-    if root and not spark.sparkContext.getCheckpointDir():
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="enrollkit-")
+        spark.conf.set(SHARED_DIR_KEY, root)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+    return root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint directory into the shared folder."""
+    root = _required_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the cluster's shared working folder (``spark.checkpoint.dir``)."""
-    root = shared_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for written tables"
-        )
-    return "/".join([root.rstrip("/"), "enrollkit", *parts])
+    return "/".join([_required_root(spark).rstrip("/"), "enrollkit", *parts])
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

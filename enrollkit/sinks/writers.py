@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,16 +42,11 @@ def partitions_for(df: DataFrame, rows_per_partition: int = ROWS_PER_FILE) -> in
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialised to the shared checkpoint folder, lineage cut.
 
-    A reliable checkpoint survives lost executors, unlike a local one.  In a
-    session with no shared folder (no ``spark.checkpoint.dir`` and none given
-    to ``build_session``) the frame is persisted to memory and disk instead:
-    lost blocks are then recomputed from lineage.
+    A reliable checkpoint survives lost executors, unlike a local one.  On a
+    cluster that names no shared folder this raises an error.
     """
-    if ensure_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

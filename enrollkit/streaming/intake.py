@@ -1,11 +1,10 @@
 """Streaming intake of landed enrollment lines.
 
-Lines arrive as Parquet files in a landing folder.  A line landed twice is
-an exact copy (same key, same ``loaded_at``), so copies are dropped with
-``dropDuplicatesWithinWatermark`` on ``(extract_id, line_no)``: its state
-holds only keys younger than the watermark delay, not every key ever seen.
-Lines landed weeks after their extract's delivery are not late in the
-stream -- their ``loaded_at`` is when they arrived -- so none is dropped.
+Lines arrive as Parquet files in a landing folder, in any order.  A line landed
+twice is an exact copy, so copies are dropped on ``(extract_id, line_no)``.  No
+watermark forgets keys, so every line counts once however late it arrives; the
+state holds one small key per line, spread over the cluster (choose the RocksDB
+state store for large streams, which keeps it on disk).
 
 Results go to a folder of versions, one per micro-batch, written by
 ``foreachBatch``; progress lives in a checkpoint folder, so a restarted
@@ -14,7 +13,7 @@ query resumes without counting any line twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollkit import schema as S
@@ -22,24 +21,24 @@ from enrollkit.functions import compact_date
 from enrollkit.functions.numeric import MONEY_SCALE
 from enrollkit.session import shared_dir, source_key
 
-# How long a line's key is remembered to drop its copies.
-DEDUP_DELAY = "7 days"
+# Cutoff dates this far after the line's arrival are mistakes.
+LATEST_CUTOFF = "31 days"
 # Lines whose cutoff date is this far behind the newest seen are too late.
 CUTOFF_LATENESS = "14 days"
 # Width of the cutoff-date windows.
 CUTOFF_WINDOW = "7 days"
 # Version of the streaming plans' state layout; default state folders include
 # it, so a changed plan starts fresh instead of resuming incompatible state.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, table: str = "enrollment_raw",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed lines of ``<landing_dir>/<table>*.parquet`` files as a stream."""
-    reader = spark.readStream.schema(S.RAW_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    """Landed lines of the files or folders ``<landing_dir>/<table>*.parquet`` as a stream."""
+    reader = spark.readStream.schema(S.RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
 
 
 def utc_date(col: str):
@@ -47,40 +46,44 @@ def utc_date(col: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / 86_400_000_000).cast("int"))
 
 
-def _unique_lines(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return lines.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(list(S.LINE_KEY))
+def _unique_lines(lines: DataFrame) -> DataFrame:
+    return lines.dropDuplicates(list(S.LINE_KEY))
 
 
-def daily_intake(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def daily_intake(lines: DataFrame) -> DataFrame:
     """Distinct lines per UTC intake day and workshop (streaming aggregate)."""
-    return _unique_lines(lines, delay).groupBy(
+    return _unique_lines(lines).groupBy(
         utc_date("loaded_at").alias("intake_day"), "workshop"
     ).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def workshop_line_deltas(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def workshop_line_deltas(lines: DataFrame) -> DataFrame:
     """Each newly landed distinct line, as a stream (copies dropped)."""
-    return _unique_lines(lines, delay).select("workshop", "total_price")
+    return _unique_lines(lines).select("workshop", "total_price")
 
 
-def workshop_new_students(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def workshop_new_students(lines: DataFrame) -> DataFrame:
     """Each (workshop, student) pair the first time it is seen, as a stream.
 
     The pair state is keyed and spread over the cluster; it is what exact
-    distinct counting needs, and each batch only looks up its own pairs.
+    distinct counting needs, and each batch only looks up its own pairs.  Copies of
+    a line have the same pair.
     """
     return (
-        _unique_lines(lines, delay)
-        .where(F.col("student_id").isNotNull())
+        lines.where(F.col("student_id").isNotNull())
         .dropDuplicates(["workshop", "student_id"])
         .select("workshop")
     )
 
 
 def _line_totals(batch: DataFrame) -> DataFrame:
+    """Lines and revenue per workshop; values too large for a decimal count in the rough total only."""
+    exact = F.col("total_price").try_cast(f"decimal(38,{MONEY_SCALE})")
     return batch.groupBy("workshop").agg(
         F.count(F.lit(1)).alias("enrollments"),
-        F.sum(F.col("total_price").cast(f"decimal(38,{MONEY_SCALE})")).alias("revenue"),
+        F.sum(exact).alias("revenue"),
+        F.count(exact).alias("exact_lines"),
+        F.sum("total_price").alias("rough_revenue"),
         F.count("total_price").alias("priced_lines"),
     )
 
@@ -89,17 +92,32 @@ def _student_totals(batch: DataFrame) -> DataFrame:
     return batch.groupBy("workshop").agg(F.count(F.lit(1)).alias("unique_students"))
 
 
+def _cutoff_midnight() -> Column:
+    """UTC midnight of the cutoff date, so windows do not move with the session zone."""
+    return F.timestamp_seconds(F.unix_date(compact_date("cutoff_date")).cast("bigint") * 86_400)
+
+
+def _is_future_cutoff() -> Column:
+    late = _cutoff_midnight() > F.col("loaded_at") + F.expr(f"INTERVAL {LATEST_CUTOFF}")
+    return F.coalesce(late, F.lit(False))
+
+
+def future_cutoff_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose cutoff date is too far after their arrival to be right, for follow-up."""
+    return lines.where(_is_future_cutoff())
+
+
 def cutoff_window_counts(lines: DataFrame, lateness: str = CUTOFF_LATENESS,
                          width: str = CUTOFF_WINDOW) -> DataFrame:
     """Enrollments per cutoff-date window, closed by a watermark on the cutoff date.
 
-    Lines without a valid cutoff date have no event time and are left out;
-    lines arriving after their window closed are dropped.
+    Lines without a valid cutoff date have no event time and are left out, and so
+    are those dated more than ``LATEST_CUTOFF`` after they arrived (see
+    :func:`future_cutoff_lines`), which would close all windows before their time.
+    Lines arriving after their window closed are dropped.
     """
-    # UTC midnight of the cutoff date, so windows do not move with the session zone.
-    midnight = F.timestamp_seconds(F.unix_date(compact_date("cutoff_date")).cast("bigint") * 86_400)
-    timed = lines.withColumn("cutoff_ts", midnight).where(
-        F.col("cutoff_ts").isNotNull()
+    timed = lines.withColumn("cutoff_ts", _cutoff_midnight()).where(
+        F.col("cutoff_ts").isNotNull() & ~_is_future_cutoff()
     )
     return (
         timed.withWatermark("cutoff_ts", lateness)
@@ -213,7 +231,8 @@ def streaming_workshop_totals(spark: SparkSession, data_dir: str, out_dir: str |
     for query in started:
         query.awaitTermination()
     lines = _latest_or_empty(spark, f"{out_dir}/lines",
-                             "workshop string, enrollments bigint, revenue decimal(38,3), priced_lines bigint")
+                             f"workshop string, enrollments bigint, revenue decimal(38,{MONEY_SCALE}), "
+                             "exact_lines bigint, rough_revenue double, priced_lines bigint")
     students = _latest_or_empty(spark, f"{out_dir}/students", "workshop string, unique_students bigint")
     joined = lines.alias("l").join(
         students.alias("s"), F.col("l.workshop").eqNullSafe(F.col("s.workshop")), "left"
@@ -221,7 +240,8 @@ def streaming_workshop_totals(spark: SparkSession, data_dir: str, out_dir: str |
     return joined.select(
         F.col("l.workshop").alias("workshop"),
         F.col("l.enrollments").alias("enrollments"),
-        F.when(F.col("l.priced_lines") > 0, F.col("l.revenue").cast("double")).alias("revenue"),
+        F.when(F.col("l.exact_lines") == F.col("l.priced_lines"), F.col("l.revenue").cast("double"))
+        .otherwise(F.col("l.rough_revenue")).alias("revenue"),
         F.coalesce(F.col("s.unique_students"), F.lit(0).cast("bigint")).alias("unique_students"),
     )
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from enrollkit import schema as S
 from enrollkit.operators import approx, cleaning, joins, marts, order_stats, quality, reports
 from enrollkit.plans import landing, publish, store
+from enrollkit.session import shared_dir
 from enrollkit.sinks import latest_published, replace_partitions
 from enrollkit.sources.delimited import parse_extract_lines, read_delimited_extract
 from enrollkit.sources.tables import enrollment_raw, enrollment_store, extract_files, extract_lines
@@ -234,13 +236,11 @@ def test_delimited_files_read_from_disk(spark, small_dir, scratch_dir):
     assert _rows(from_disk) == _rows(from_table)
 
 
-def test_checkpointed_without_a_checkpoint_folder(spark, raw, monkeypatch):
-    from enrollkit.sinks import writers
-
-    monkeypatch.setattr(writers, "ensure_checkpoint_dir", lambda session: None)
-    summary = writers.checkpointed(reports.workshop_totals(raw))
-    assert _rows(summary) == _rows(reports.workshop_totals(raw))
-    assert summary.storageLevel.useDisk
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="spark://host:7077")
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(session, "tables")
 
 
 def test_failed_publish_keeps_the_previous_run(spark, raw, scratch_dir):
