@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollkit import schema as S
+from enrollkit.functions import round_half_up
+from enrollkit.operators import duck
 from enrollkit.operators.quality import RECAPITALISED_SQL, duck_rules
 from enrollkit.sources.delimited import (
     EXTRACT_FIELDS_SQL,
@@ -118,3 +120,48 @@ SELECT f.extract_id, f.file_name, coalesce(c.text_lines, 0) AS text_lines,
 FROM extract_files f LEFT JOIN c ON f.extract_id = c.extract_id
 LEFT JOIN p ON f.extract_id = p.extract_id LEFT JOIN m ON f.extract_id = m.extract_id
 """
+
+
+def mischarged_enrollments(raw: DataFrame) -> DataFrame:
+    """Lines whose total price is neither the resident nor the public tariff.
+
+    Prices are compared at two decimals.  ``expected_price`` is the nearer tariff, the
+    lower one when both are equally near, and ``difference`` is positive when too much was
+    charged.  A NULL tariff is ignored; lines without a total price or any tariff
+    cannot be judged and are absent.  A line landed twice counts once.
+    """
+    total, resident, public = (F.col(x) for x in ("total_price", "resident_price", "public_price"))
+    far_resident, far_public = (F.round(F.abs(total - tariff), 2) for tariff in (resident, public))
+    nearer = (far_resident < far_public) | ((far_resident == far_public) & (resident <= public))
+    expected = F.when(public.isNull() | nearer, resident).otherwise(public)
+    prices = {x: round_half_up(x, 2) for x in ("total_price", "resident_price", "public_price")}
+    return (
+        raw.select(*S.LINE_KEY, "student_id", "workshop", "period", *prices)
+        .withColumns(prices)
+        .withColumn("expected_price", expected)
+        .where(F.col("expected_price") != total)
+        .dropDuplicates(list(S.LINE_KEY))
+        .select(
+            *S.LINE_KEY, "student_id", "workshop", "period", "total_price", "expected_price",
+            F.round(total - F.col("expected_price"), 2).alias("difference"),
+        )
+    )
+
+
+MISCHARGED_ENROLLMENTS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT extract_id, line_no, student_id, workshop, period,
+         round({duck.money('total_price')}, 2) AS total, round({duck.money('resident_price')}, 2) AS resident,
+         round({duck.money('public_price')}, 2) AS public
+  FROM enrollment_raw
+), judged AS (
+  SELECT *, CASE WHEN resident IS NULL THEN public WHEN public IS NULL THEN resident
+                 WHEN abs(total - resident) < abs(total - public) THEN resident
+                 WHEN abs(total - resident) > abs(total - public) THEN public
+                 ELSE least(resident, public) END AS expected
+  FROM lines
+)
+SELECT extract_id, line_no, student_id, workshop, period, CAST(total AS DOUBLE) AS total_price,
+       CAST(expected AS DOUBLE) AS expected_price, CAST(total - expected AS DOUBLE) AS difference
+FROM judged WHERE total <> expected
+"""

@@ -163,6 +163,11 @@ def price_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_stats.exact_median(_raw(spark, data_dir), "total_price", "median_price")
 
 
+def mischarged_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments charged neither tariff, with the nearer one and the difference."""
+    return audits.mischarged_enrollments(_raw(spark, data_dir))
+
+
 def mart_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workshop and sex label: enrollments, age figures, distinct students."""
     return _replaced(spark, data_dir, "mart_demographic", marts.mart_demographic(_raw(spark, data_dir)))

@@ -28,6 +28,7 @@ CASES = {
     "returning_students": (jobs.returning_students, trends.RETURNING_STUDENTS_SQL),
     "preview": (jobs.preview, reports.PREVIEW_SQL),
     "clustered_write": (store.clustered_write, store.CLUSTERED_WRITE_SQL),
+    "mischarged_enrollments": (jobs.mischarged_enrollments, audits.MISCHARGED_ENROLLMENTS_SQL),
     "repeat_enrollments": (jobs.repeat_enrollments, audits.REPEAT_ENROLLMENTS_SQL),
     "store_load_coverage": (store.store_load_coverage, audits.STORE_LOAD_COVERAGE_SQL),
     "text_extract_reconciliation": (landing.text_extract_reconciliation, audits.TEXT_EXTRACT_RECONCILIATION_SQL),

@@ -2,8 +2,10 @@
 
 import pytest
 
+from enrollkit.operators import marts
 from enrollkit.plans import landing, store
 from enrollkit.plans import reports as jobs
+from enrollkit.sources.tables import enrollment_raw
 
 
 def _plan(df) -> str:
@@ -40,7 +42,7 @@ def test_summary_joins_broadcast_the_checked_summary(spark, small_dir):
 
 
 def test_marts_read_only_their_columns(spark, small_dir):
-    plan = _plan(jobs.mart_workshop_summary(spark, small_dir))
+    plan = _plan(marts.mart_workshop_summary(enrollment_raw(spark, small_dir)))
     assert "ReadSchema: struct<student_id:string,age:int,workshop:string,venue:string,total_price:double>" in plan
     plan = _plan(jobs.self_join_districts(spark, small_dir))
     assert "ReadSchema: struct<workshop:string,district:string>" in plan
