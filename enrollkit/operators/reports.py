@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollkit import schema as S
 from enrollkit.functions import (
     AGE_CATEGORY,
     AGE_GROUP,
