@@ -21,7 +21,9 @@ from enrollkit.functions.text import (
     FEMALE_LABELS,
     MALE_LABELS,
     STORED_SEX_LABELS,
+    compact_text,
     initial_capital,
+    standard_text,
 )
 
 __all__ = [
@@ -37,9 +39,11 @@ __all__ = [
     "Banding",
     "band",
     "compact_date",
+    "compact_text",
     "exact_mean",
     "exact_sum",
     "half_up_mean",
     "initial_capital",
     "round_half_up",
+    "standard_text",
 ]

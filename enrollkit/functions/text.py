@@ -8,8 +8,12 @@ stored table recapitalises labels between the two.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enrollkit.functions._cols import as_col
 
@@ -26,3 +30,25 @@ def initial_capital(col: Column | str) -> Column:
     """First character upper case, the rest lower case ('MASCULINO' -> 'Masculino')."""
     c = as_col(col)
     return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 2**31 - 1)))
+
+
+@F.arrow_udf(T.StringType())
+def _composed(texts: pa.Array) -> pa.Array:
+    # Arrow's own utf8_normalize leaves some letters apart from their accents.
+    return pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
+
+
+def standard_text(col: Column | str) -> Column:
+    """The text in upper case and Unicode NFC, trimmed, with single spaces.
+
+    Spark has no function for NFC, so that step runs on Arrow batches. Text without
+    characters from U+0300 on is in NFC already and is not sent there.
+    """
+    upper = F.upper(as_col(col))
+    composed = F.coalesce(_composed(F.when(upper.rlike(r"[^\x{0}-\x{2FF}]"), upper)), upper)
+    return F.trim(F.regexp_replace(composed, r"(?U)\s+", " "))
+
+
+def compact_text(col: Column | str) -> Column:
+    """:func:`standard_text` without any white space."""
+    return F.replace(standard_text(col), F.lit(" "), F.lit(""))

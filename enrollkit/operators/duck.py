@@ -55,3 +55,12 @@ def band(x: str, cuts: tuple, labels: tuple) -> str:
 
 def compact_date(x: str) -> str:
     return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END)"
+
+
+def standard_text(x: str) -> str:
+    """Upper case, NFC, trimmed, single spaces."""
+    return f"trim(regexp_replace(nfc_normalize(upper({x})), '[\\s\\x0B\\x{{85}}\\p{{Z}}]+', ' ', 'g'))"
+
+
+def compact_text(x: str) -> str:
+    return f"replace({standard_text(x)}, ' ', '')"

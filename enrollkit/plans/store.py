@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from enrollkit import schema as S
 from enrollkit.operators import audits, cleaning, marts, quality, views
-from enrollkit.session import shared_dir, source_key
+from enrollkit.session import fresh_dir, shared_dir, source_key
 from enrollkit.sinks import (
     checkpointed,
     clustered_write as write_clustered,
     overwrite_jdbc,
     overwrite_parquet,
-    replace_partitions,
     run_concurrently,
+    snapshots,
 )
 from enrollkit.sources.tables import enrollment_raw, enrollment_store
 
@@ -165,41 +165,23 @@ def snapshot_replace_load(
 ) -> DataFrame:
     """Upsert a load into the stored table by whole cutoff dates.
 
-    The store is a Parquet data set partitioned by ``cutoff_date``.  The
-    load (valid rows built from ``enrollment_raw``) replaces every cutoff
-    date it contains, partition by partition, so rows of a replaced date are
-    gone even when the load has fewer.  New ids start above the store's
-    largest id.  Rerunning the same load rewrites the same partitions.
-    Without ``store_path`` the folder's ``enrollment_store`` seeds a fresh
-    store.  Returns the whole store read back.
+    The load (valid rows built from ``enrollment_raw``) replaces every cutoff date it
+    contains, all of them at once, so rows of a replaced date are gone even when the load
+    has fewer. New ids start above the store's largest id. A new store, or one whose
+    first filling was stopped, is filled from the folder's ``enrollment_store`` first.
+    Without ``store_path`` each run uses a new store. Returns the whole store read back.
     """
-    if store_path is None:
-        store_path = shared_dir(spark, "tables", "enrollment_store_snapshots", load_time().strftime("%Y%m%dT%H%M%S%f"))
-    store = _read_store(spark, store_path)
-    if store is None:
-        overwrite_parquet(enrollment_store(spark, data_dir), store_path, ["cutoff_date"])
-        store = _read_store(spark, store_path)
-    max_id = store.agg(F.max("id")).first()[0]
+    path = store_path or fresh_dir(spark, "enrollment_store_snapshots")
+    if not snapshots.has_loads(spark, path):
+        snapshots.replace_dates(enrollment_store(spark, data_dir), path)
+    max_id = snapshots.current_rows(spark, path, S.STORED_SCHEMA).agg(F.max("id")).first()[0]
     offset = (max_id if max_id is not None else -1) + 1
-    valid = quality.valid_rows(clean(spark, data_dir))
-    stamped = quality.stamp_rows(quality.conform_types(valid), as_of or load_time())
-    new_rows = stamped.withColumn("id", F.col("id") + F.lit(offset)).select(*S.STORED_COLUMNS)
-    replace_partitions(new_rows, store_path, ["cutoff_date"])
-    return spark.read.schema(S.STORED_SCHEMA).parquet(store_path).select(*S.STORED_COLUMNS)
-
-
-def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The store at ``path``, or None when nothing has been written there."""
-    try:
-        return spark.read.schema(S.STORED_SCHEMA).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
+    snapshots.replace_dates(quality.stored_rows(clean(spark, data_dir), as_of or load_time(), offset), path)
+    return snapshots.current_rows(spark, path, S.STORED_SCHEMA)
 
 
 def clustered_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the stored table partitioned by period and clustered by workshop, age, sex."""
+    """Write the stored table partitioned by period and cutoff date range, ordered by workshop, age, sex."""
     path = _table_path(spark, "enrollment_store_clustered", target, data_dir)
     write_clustered(enrollment_store(spark, data_dir), path)
     return spark.read.schema(S.STORED_SCHEMA).parquet(path).select(*S.STORED_COLUMNS)

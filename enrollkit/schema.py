@@ -88,6 +88,14 @@ EXTRACT_LINES_SCHEMA = T.StructType(
     ]
 )
 
+VENUE_CAPACITY_SCHEMA = T.StructType(
+    [
+        T.StructField("slot_id", T.LongType(), True),
+        *[T.StructField(n, T.StringType(), True) for n in ("venue", "weekdays", "time_slot", "period")],
+        T.StructField("capacity", T.IntegerType(), True),
+    ]
+)
+
 # Maximum text lengths the stored table accepts, in characters.
 LENGTH_LIMITS: dict[str, int] = {
     "student_id": 50,

@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from enrollkit.session import ensure_checkpoint_dir
 
-# Default layout of the stored table: files per term, rows ordered for the
-# frequent filters on workshop and the (age, sex) demographic keys.
+# Default layout of the stored table: files per term and range of cutoff dates, rows
+# ordered for the frequent filters on workshop and the (age, sex) demographic keys.
 PARTITION_COLUMNS: tuple[str, ...] = ("period",)
+RANGE_COLUMNS: tuple[str, ...] = ("cutoff_date",)
 CLUSTER_COLUMNS: tuple[str, ...] = ("workshop", "age", "sex")
 # Columns looked up by equality, given Parquet bloom filters.
 BLOOM_COLUMNS: tuple[str, ...] = ("student_id", "geo_code")
@@ -76,6 +77,7 @@ def clustered_write(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = PARTITION_COLUMNS,
+    range_by: Sequence[str] = RANGE_COLUMNS,
     cluster_by: Sequence[str] = CLUSTER_COLUMNS,
     bloom_columns: Sequence[str] = BLOOM_COLUMNS,
     num_partitions: int | None = None,
@@ -83,24 +85,29 @@ def clustered_write(
 ) -> None:
     """Write ``df`` laid out for its frequent access paths, replacing ``path``.
 
-    Range partitioning on the partition and clustering keys gives each task
-    a contiguous key range (a hot workshop is split across tasks by age and
-    sex), and sorting within tasks orders rows so Parquet row-group
-    statistics let readers skip groups on the clustering keys.  Bloom
-    filters serve equality lookups on the named columns.  Unique
-    ``tiebreak`` columns (when present) end the range key, so even a single
-    (period, workshop, age, sex) value holding a third of the rows is split
-    across tasks.
+    Each task writes one range of the partition, range and clustering keys, in
+    clustering order, so file and row-group statistics let readers skip most data when they
+    filter on any of them. Bloom filters serve equality lookups on the named columns. Unique
+    ``tiebreak`` columns (when present) end the range key, so even one key value
+    holding a third of the rows is split across tasks.
+
+    Folders are named by a text copy of each partition column, ``<column>_folder``, since a
+    folder name cannot tell an empty text from NULL. The columns themselves stay in the files.
     """
-    keys = [*partition_by, *cluster_by, *[c for c in tiebreak if c in df.columns]]
+    unique = [c for c in tiebreak if c in df.columns]
+    folders = {f"{c}_folder": F.concat(F.lit("_"), F.col(c).cast("string")) for c in partition_by}
     parts = num_partitions or partitions_for(df)
-    laid_out = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    laid_out = (
+        df.withColumns(folders)
+        .repartitionByRange(parts, *partition_by, *range_by, *cluster_by, *unique)
+        .sortWithinPartitions(*folders, *cluster_by, *unique)
+    )
     writer = laid_out.write.mode("overwrite")
     for c in bloom_columns:
         if c in df.columns:
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
 
 

@@ -39,3 +39,8 @@ def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrollment_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constrained stored enrollment table."""
     return _typed(read_table(spark, data_dir, "enrollment_store"), S.STORED_SCHEMA)
+
+
+def venue_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places per venue, term, days and time slot."""
+    return _typed(read_table(spark, data_dir, "venue_capacity"), S.VENUE_CAPACITY_SCHEMA)

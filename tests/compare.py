@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("enrollment_raw", "enrollment_store", "extract_files", "extract_lines")
+TABLES = ("enrollment_raw", "enrollment_store", "extract_files", "extract_lines", "venue_capacity")
 
 
 def data_root() -> str:

@@ -203,15 +203,52 @@ def test_clustered_write_round_trip_and_layout(spark, small_dir, scratch_dir):
     out = store.clustered_write(spark, small_dir, target=scratch_dir)
     assert _rows(out) == _rows(enrollment_store(spark, small_dir))
     local = scratch_dir.replace("file:", "")
-    folders = glob.glob(f"{local}/period=*")
+    folders = glob.glob(f"{local}/period_folder=*")
     assert folders
-    for path in glob.glob(f"{local}/period=*/*.parquet"):
+    for path in glob.glob(f"{local}/period_folder=*/*.parquet"):
         table = pq.read_table(path, columns=["workshop", "age", "sex"]).to_pylist()
         keys = [((r["workshop"] is not None, r["workshop"]), (r["age"] is not None, r["age"]),
                  (r["sex"] is not None, r["sex"])) for r in table]
         assert keys == sorted(keys)
 
 
+def test_clustered_write_keeps_empty_periods_and_narrow_date_ranges(spark, small_dir, scratch_dir):
+    import glob
+    import pyarrow.parquet as pq
+
+    from enrollkit.sinks import clustered_write
+
+    rows = enrollment_store(spark, small_dir)
+    rows = rows.withColumn("period", F.when(F.col("id") % 3 == 0, "").when(F.col("id") % 3 == 1, "2024-1"))
+    clustered_write(rows, scratch_dir, num_partitions=12)
+    written = spark.read.schema(S.STORED_SCHEMA).parquet(scratch_dir).select(*rows.columns)
+    assert _rows(written) == _rows(rows)
+    dates = rows.select("cutoff_date").distinct().count()
+    files = glob.glob(f"{scratch_dir}/period_folder=*/*.parquet")
+    ranges = [len(set(pq.read_table(f, columns=["cutoff_date"])["cutoff_date"].to_pylist())) for f in files]
+    assert len(files) >= 12 and sum(ranges) / len(ranges) < dates / 2
+
+
+def test_snapshot_load_stopped_half_way_changes_nothing(spark, small_dir, scratch_dir, monkeypatch):
+    from enrollkit.sinks import snapshots
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    path, expected = f"{scratch_dir}/store", store.snapshot_replace_load(spark, small_dir, as_of=AS_OF)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(snapshots, "_commit", stop)  # rows of the first filling are written, but not committed
+        store.snapshot_replace_load(spark, small_dir, as_of=AS_OF, store_path=path)
+    assert not snapshots.has_loads(spark, path)
+    snapshots.replace_dates(enrollment_store(spark, small_dir), path)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(snapshots, "_commit", stop)  # now the new load is written, but not committed
+        store.snapshot_replace_load(spark, small_dir, as_of=AS_OF, store_path=path)
+    assert _rows(snapshots.current_rows(spark, path, S.STORED_SCHEMA)) == _rows(enrollment_store(spark, small_dir))
+    again = store.snapshot_replace_load(spark, small_dir, as_of=AS_OF, store_path=path)
+    assert _rows(again.drop("id")) == _rows(expected.drop("id"))
+
+
 def test_publish_marts_round_trip(spark, small_dir, scratch_dir):
     summary = publish.publish_marts(spark, small_dir, target=scratch_dir)
     assert summary.count() == 5
