@@ -37,8 +37,8 @@ def join_summary(
 
     The summary is checkpointed and its row count checked first (one small
     job over aggregated data).  Under ``max_broadcast_rows`` it is broadcast; otherwise each
-    line draws a salt from a hash of its own columns and each summary row is
-    repeated once per salt value, so no key lands on a single task.
+    line draws a salt from its position and each summary row is repeated once
+    per salt value, so no key lands on a single task, even when its lines are equal.
     """
     on = list(on)
     # Materialise the summary once: it is both measured and joined, and a
@@ -46,7 +46,7 @@ def join_summary(
     summary = checkpointed(summary)
     if summary.count() <= max_broadcast_rows:
         return lines.join(F.broadcast(summary), on, how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(salt_buckets))
+    salt = (F.monotonically_increasing_id() % salt_buckets).cast("int")
     salted_lines = lines.withColumn("_salt", salt)
     salted_summary = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_lines.join(salted_summary, on + ["_salt"], how).drop("_salt")

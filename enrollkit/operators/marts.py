@@ -15,6 +15,7 @@ from enrollkit.functions import exact_mean, exact_sum, half_up_mean
 from enrollkit.functions.dates import timestamp_literal
 from enrollkit.operators import duck
 from enrollkit.operators.cleaning import clean_enrollments
+from enrollkit.sinks import checkpointed
 
 
 def _n():
@@ -95,9 +96,8 @@ def typed_workshop_summary(raw: DataFrame, as_of) -> tuple[DataFrame, DataFrame]
     enrollments INT, avg_age DECIMAL(5,2), avg_price DECIMAL(10,2),
     unique_students INT, analyzed_at``; means are exact and rounded half up.
     ``rejected`` lists groups the table refuses (NULL workshop, or a mean
-    outside its decimal type) as ``workshop, enrollments, reason``.  Ids
-    come from ``monotonically_increasing_id``: write the summary before
-    reading it twice.
+    outside its decimal type) as ``workshop, enrollments, reason``.  The groups, one
+    per workshop, are checkpointed, so both come from one aggregation.
     """
     grouped = raw.groupBy("workshop").agg(
         _n(),
@@ -107,6 +107,7 @@ def typed_workshop_summary(raw: DataFrame, as_of) -> tuple[DataFrame, DataFrame]
         F.count("total_price").alias("_prices"),
         F.count_distinct("student_id").alias("unique_students"),
     )
+    grouped = checkpointed(grouped)
     avg_age = F.col("avg_age_wide").try_cast(S.AGE_MEAN_TYPE)
     avg_price = F.col("avg_price_wide").try_cast(S.PRICE_TYPE)
     reason = F.array_compact(

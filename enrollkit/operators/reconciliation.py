@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrollkit.operators.joins import join_summary
+
 DEFAULT_LATE_AFTER = timedelta(days=7)
 
 
@@ -15,8 +17,8 @@ def extract_reconciliation(
 ) -> DataFrame:
     """One row per delivered extract: landed rows, copies, late rows, cutoff mismatches.
 
-    Lines are aggregated per extract before meeting the (small) file list,
-    so a hot extract is reduced by partial aggregation, not shuffled whole.
+    The file list is broadcast to the lines when its measured size allows, and otherwise
+    joined in a way that spreads a hot extract over many tasks.
     ``late_rows`` counts rows loaded more than ``late_after`` after the
     file's delivery; ``cutoff_mismatches`` rows whose cutoff text is NULL or
     differs from the file's.
@@ -29,7 +31,7 @@ def extract_reconciliation(
         F.unix_micros("delivered_at").alias("delivered_us"),
     )
     lines = raw.select("extract_id", "line_no", "loaded_at", "cutoff_date")
-    joined = lines.join(f.select("extract_id", "file_cutoff", "delivered_us"), "extract_id")
+    joined = join_summary(lines, f.select("extract_id", "file_cutoff", "delivered_us"), ["extract_id"])
     per_extract = joined.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("landed_rows"),
         F.count_distinct("line_no").alias("distinct_lines"),

@@ -50,9 +50,7 @@ def returning_students(raw: DataFrame) -> DataFrame:
     single join on (student, term), so no student's history is gathered in
     one place.  Output: ``period, students, returning, new_students``.
     """
-    pairs = _unique_lines(raw.where(F.col("student_id").isNotNull()), "student_id", "period").select(
-        "student_id", "period"
-    ).distinct()
+    pairs = raw.where("student_id is not null and period is not null").select("student_id", "period").distinct()
     terms = pairs.select("period").distinct()
     previous = terms.select(
         "period",

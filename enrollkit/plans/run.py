@@ -7,7 +7,7 @@ scale is cheaper than holding the whole table in executor memory.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def workshop_analysis_run(spark: SparkSession, data_dir: str, target: str | None
     done = run_concurrently({
         "land": lambda: land_extracts(spark, data_dir, f"{base}/landing"),
         "reports": lambda: publish_tables(
-            spark, {n: build(raw) for n, build in RUN_REPORTS.items()}, f"{base}/reports"),
+            spark, {n: partial(build, raw) for n, build in RUN_REPORTS.items()}, f"{base}/reports"),
         "clean": lambda: clean_and_store(spark, data_dir, f"{base}/enrollment_clean"),
         "marts": lambda: publish_tables(
             spark, {n: build(raw) for n, build in MARTS.items()}, f"{base}/marts"),

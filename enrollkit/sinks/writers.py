@@ -153,19 +153,20 @@ def run_concurrently(tasks: Mapping[str, Callable[[], object]],
         return {name: future.result() for name, future in futures.items()}
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str,
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], target: str,
                    max_parallel: int = MAX_PARALLEL_WRITES) -> str:
     """Write every table under a new run folder of ``target``, then mark it current.
 
     Tables go to ``<target>/runs/<run_id>/<name>``; only after all of them
     are written does ``<target>/_LATEST`` name the run.  A failure part-way
-    leaves the previous run current, so readers never see a mix.
+    leaves the previous run current, so readers never see a mix. A table may be given as
+    a function that builds it; those that run jobs of their own then do so side by side.
     Returns the run folder.
     """
     run_id = uuid.uuid4().hex
     run_dir = f"{target.rstrip('/')}/runs/{run_id}"
     run_concurrently(
-        {name: (lambda df=df, name=name: overwrite_parquet(df, f"{run_dir}/{name}"))
+        {name: (lambda df=df, name=name: overwrite_parquet(df() if callable(df) else df, f"{run_dir}/{name}"))
          for name, df in tables.items()},
         max_parallel,
     )
