@@ -225,7 +225,7 @@ def test_clustered_write_keeps_empty_periods_and_narrow_date_ranges(spark, small
     assert _rows(written) == _rows(rows)
     dates = rows.select("cutoff_date").distinct().count()
     files = glob.glob(f"{scratch_dir}/period_folder=*/*.parquet")
-    ranges = [len(set(pq.read_table(f, columns=["cutoff_date"])["cutoff_date"].to_pylist())) for f in files]
+    ranges = [len(set(pq.read_table(f, columns=["cutoff_date"], partitioning=None)["cutoff_date"].to_pylist())) for f in files]
     assert len(files) >= 12 and sum(ranges) / len(ranges) < dates / 2
 
 
