@@ -8,19 +8,21 @@ from tests.llm.texts import assorted, documents_of, prose
 
 
 def expected(texts: dict, least: int) -> dict:
-    """Cut runs of 1, 2, 4, ... lines of enough characters that start at an earlier place."""
+    """Cut each longest run of lines that starts at an earlier place too and has enough characters."""
     lines = {i: t.split("\n") for i, t in texts.items() if t is not None}
     cut = {i: set() for i in lines}
-    size = 1
-    while size <= max(map(len, lines.values())):
-        seen = set()
-        for i in sorted(lines):
-            for at in range(len(lines[i]) - size + 1):
-                run = tuple(lines[i][at : at + size])
-                if run in seen and sum(map(len, run)) >= least:
-                    cut[i].update(range(at, at + size))
-                seen.add(run)
-        size *= 2
+    places = {}
+    for i in sorted(lines):
+        for at, line in enumerate(lines[i]):
+            for j, start in places.setdefault(line, []):
+                n = 0
+                for one, other in zip(lines[i][at:], lines[j][start:]):
+                    if one != other:
+                        break
+                    n += 1
+                if sum(map(len, lines[i][at : at + n])) >= least:
+                    cut[i].update(range(at, at + n))
+            places[line].append((i, at))
     kept = {i: "\n".join(x for at, x in enumerate(lines[i]) if at not in cut[i]) for i in lines}
     return {i: (kept.get(i), len(cut.get(i, ()))) for i in texts}
 
@@ -39,10 +41,16 @@ def test_cut_equals_that_of_all_runs(spark, least):
     assert found(got) == expected(dict(enumerate(texts)), least)
 
 
+def test_short_lines_and_ends_of_runs_are_cut(spark):
+    texts = ["Menu\n\nHome", "Home\n\nMenu\nnew", "a\nb\nc\n" + "x" * 40 + "\nd", "a\nb\nc\n" + "x" * 40 + "\nd\ne"]
+    assert found(without_repeated_lines(documents_of(spark, texts[:2])))[1] == ("\nnew", 2)
+    assert found(without_repeated_lines(documents_of(spark, texts[2:]), 40))[1] == ("e", 5)
+
+
 def test_cut_of_stored_documents(spark, small_dir):
     documents = read_table(spark, small_dir, "documents")
     texts = {r.doc_id: r.text for r in documents.select("doc_id", "text").collect()}
-    assert found(without_repeated_lines(documents)) == expected(texts, 40)
+    assert found(without_repeated_lines(documents)) == expected(texts, 1)
 
 
 def test_odd_rows(spark):
