@@ -1,14 +1,17 @@
 """License notices in documents, found by MinHash and confirmed on word runs.
 
 Runs of words that occur in no license template cannot add to a match, so they are left
-out first. The rest is gathered in overlapping windows of text, each long enough to
-hold any template whole. Windows and templates that agree in one of many MinHash
-values are compared exactly: a notice is found where a window holds enough of the
-template's word runs.
+out first. The rest is gathered in overlapping windows of text. Templates of each length
+have windows of their own, which hold a notice of that length with room for added words
+but not so much else that the notice is a small part of them. Windows and templates that
+agree in one of many MinHash values are compared exactly: a notice is found where a window
+holds enough of the template's word runs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,10 @@ from enrollkit.llm.staging import staged
 SHINGLE_WORDS = 5
 #: Share of a template's word runs that a window must hold.
 LEAST_SHARE = 0.75
-#: Bands of one MinHash value each. A window whose known word runs are a template's for
-#: one eighth is missed with probability (7 / 8) ** 48 = 0.002, for a third with 4e-9.
-BANDS = 48
+#: Windows overlap by half; each half is so many times as long as the notices sought in it.
+ROOM = 2
+#: Bands of one MinHash value each are so many that a notice is missed at most this often.
+MISSED = 1e-9
 
 #: Usual notices by SPDX identifier.
 NOTICES = {
@@ -68,9 +72,20 @@ def _with_words(df: DataFrame) -> DataFrame:
     return df.withColumn("words", F.split(F.trim(F.regexp_replace(F.lower("text"), "[^0-9a-z]+", " ")), " ")).where("words[0] != ''")
 
 
-def _bands() -> Column:
-    """The least of the differently hashed ``shingle`` values of a group, once per band."""
-    return F.array(*[F.min(F.xxhash64("shingle", F.lit(k))) for k in range(BANDS)]).alias("bands")
+def _bands(shingles: Column, n: int) -> Column:
+    """The least of the differently hashed ``shingles``, once per band."""
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(n - 1)),
+        lambda band: F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle, band))),
+    )
+
+
+def _bands_needed(known: DataFrame, least_share: float) -> int:
+    """Bands for the notice that is the smallest part of a window full of other notices."""
+    n = F.size("needed")
+    held = F.greatest(F.ceil(n * least_share), F.lit(1))
+    likeness = known.agg(F.min(held / (2 * ROOM * F.col("n_runs") + n - held))).first()[0]
+    return math.ceil(math.log(MISSED) / math.log(1 - likeness)) if likeness else 1
 
 
 def license_notices(documents: DataFrame, templates: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -84,26 +99,26 @@ def license_notices(documents: DataFrame, templates: DataFrame, least_share: flo
     without one, count as one document; other columns are ignored.
     """
     known = _with_words(templates.select("license_id", "text").where("license_id is not null").distinct())
-    known = known.select("license_id", F.md5("text").alias("template"), F.size("words").alias("n_words"), F.array_distinct(_shingles("words")).alias("needed"))
+    known = known.select("license_id", _shingles("words").alias("runs"))
+    known = known.select("license_id", F.size("runs").alias("n_runs"), F.array_distinct("runs").alias("needed"))
     known = staged(known, "license_templates")
-    longest = known.agg(F.max("n_words")).first()[0] or SHINGLE_WORDS
-    banded = known.select("license_id", "template", "needed", F.explode("needed").alias("shingle"))
-    banded = banded.groupBy("license_id", "template", "needed").agg(_bands())
-    banded = banded.select("license_id", "needed", F.posexplode("bands").alias("band", "value"))
+    n_bands = _bands_needed(known, least_share)
+    banded = known.select("license_id", "n_runs", "needed", F.posexplode(_bands(F.col("needed"), n_bands)).alias("band", "value"))
 
     hits = _with_words(documents.select("doc_id", "text"))
     hits = hits.select("doc_id", F.posexplode(_shingles("words")).alias("at", "shingle"))
-    hits = hits.join(known.select(F.explode("needed").alias("shingle")).distinct(), "shingle")
-    block = F.floor(F.col("at") / longest)
+    hits = hits.join(known.select("n_runs", F.explode("needed").alias("shingle")).distinct(), "shingle")
+    block = F.floor(F.col("at") / (ROOM * F.col("n_runs")))
     windows = (
-        hits.select("doc_id", "at", "shingle", F.explode(F.array(block - 1, block)).alias("window"))
-        .groupBy("doc_id", "window", "shingle")
+        hits.select("doc_id", "n_runs", "at", "shingle", F.explode(F.array(block - 1, block)).alias("window"))
+        .groupBy("doc_id", "n_runs", "window", "shingle")
         .agg(F.min("at").alias("at"))
-        .groupBy("doc_id", "window")
-        .agg(F.collect_list(F.struct("shingle", "at")).alias("held"), _bands())
+        .groupBy("doc_id", "n_runs", "window")
+        .agg(F.collect_list(F.struct("shingle", "at")).alias("held"))
     )
-    windows = windows.select("doc_id", "window", "held", F.posexplode("bands").alias("band", "value"))
-    pairs = windows.join(banded, ["band", "value"]).select("doc_id", "held", "license_id", "needed").distinct()
+    bands = F.posexplode(_bands(F.col("held.shingle"), n_bands)).alias("band", "value")
+    pairs = windows.select("doc_id", "n_runs", "window", "held", bands).join(banded, ["n_runs", "band", "value"])
+    pairs = pairs.select("doc_id", "held", "license_id", "needed").distinct()
     matching = F.filter("held", lambda x: F.array_contains("needed", x["shingle"]))
     return (
         pairs.withColumn("matching", matching)

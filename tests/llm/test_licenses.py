@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import permutations
 
 from enrollkit.llm.licenses import NOTICES, license_notices, notice_templates
 from tests.llm.texts import documents_of, prose
@@ -38,6 +39,14 @@ def test_notices_equal_a_search_of_all_templates(spark):
     assert [r.first_word for r in found if r.doc_id == len(texts) - 1][0] >= 5000
 
 
+def test_short_notices_are_found_beside_long_ones(spark):
+    notices = [x for texts in NOTICES.values() for x in texts]
+    texts = [NOTICES["MIT"][0] + " " + NOTICES["ISC"][0], NOTICES["ISC"][0] + " " + NOTICES["MIT"][0]]
+    texts += ["\n".join(some) for some in permutations(notices, 3)]
+    found = license_notices(documents_of(spark, texts), notice_templates(spark)).collect()
+    assert {(r.doc_id, r.license_id) for r in found} == expected(texts)
+
+
 def test_odd_rows(spark):
     templates = spark.createDataFrame([("X", "one two"), (None, "a b c d e"), ("Y", None), ("Z", " ")], "license_id string, text string")
     rows = [(None, "One, two"), (1, "one two"), (1, "one two"), (2, "one two three")]
