@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrollkit.llm.staging import staged
 from enrollkit.llm.words import ALPHANUMERIC_LOWER, slices, word_hashes
 
 WINDOW_WORDS = 10
@@ -149,7 +150,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     gives every document empty lists. Other columns are ignored.
     """
     spark = documents.sparkSession
-    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
+    # Equal rows would all land in one block, whatever its bound.
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
+    benchmark = staged(benchmark, "benchmark_items")
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + chars // BLOCK_CHARS
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))

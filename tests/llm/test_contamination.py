@@ -59,6 +59,17 @@ def test_report_equals_a_search_of_all_windows(spark, monkeypatch):
     assert found(contamination_report(documents_of(spark, texts), benchmark)) == want
 
 
+def test_repeated_items_are_sent_once(spark, monkeypatch):
+    sent = []
+    suffixes = contamination.benchmark_suffixes
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 500)
+    monkeypatch.setattr(contamination, "benchmark_suffixes", lambda names, *rest: sent.extend(names) or suffixes(names, *rest))
+    benchmark = spark.createDataFrame([(1, "one two three " * 10)] * 50 + [(2, "four")], "item_id int, text string")
+    report = contamination_report(documents_of(spark, ["one two", "four"]), benchmark)
+    assert sorted(sent) == ["1", "2"]
+    assert [r.n_items for r in report.orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_report_of_stored_documents(spark, small_dir):
     documents, benchmark = (read_table(spark, small_dir, x) for x in ("documents", "benchmark"))
     texts = {r.doc_id: r.text for r in documents.select("doc_id", "text").collect()}
