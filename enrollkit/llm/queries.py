@@ -12,6 +12,7 @@ from enrollkit.llm import (
     near_duplicates,
     repeated_lines,
     repeated_passages,
+    simhash,
     toxicity,
     url_rules,
     warc,
@@ -24,6 +25,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def simhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near fingerprints."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats benchmark passages, and of how many items."""
     return contamination.contamination_report(
