@@ -10,6 +10,7 @@ from enrollkit.llm import (
     licenses,
     mixing,
     near_duplicates,
+    phrases,
     repeated_lines,
     repeated_passages,
     simhash,
@@ -79,3 +80,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive records of all pages say, after writing and reading them back."""
     return warc.archived(read_table(spark, data_dir, "pages")).drop("payload")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together more often than apart."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
