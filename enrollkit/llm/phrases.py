@@ -31,7 +31,6 @@ TOP = 2000
 #: The filter of frequent fingerprints has 2 ** 27 bits (16 MB) however many there are. When
 #: it fills up it lets infrequent ones pass too, which costs time but changes no result.
 FILTER_SLOTS = 21
-_SLICE = 8 << 20
 
 _BREAKS = bytes(b in b".,;:!?\n\v\f\r" for b in range(256))
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -43,10 +42,10 @@ class Runs:
 
     def __init__(self, part: pa.RecordBatch) -> None:
         self.words = word_hashes(part.column("text"), _KIND)
-        text = np.repeat(np.arange(part.num_rows), np.diff(self.words.bounds))
+        text = np.repeat(np.arange(part.num_rows, dtype=np.int32), np.diff(self.words.bounds))
         breaks = np.frombuffer(self.words.data.tobytes().translate(_BREAKS), dtype=np.uint8)
         # Grows with every break between words and with every text.
-        self.piece = np.cumsum(breaks, dtype=np.int64)[self.words.starts] + text
+        self.piece = np.cumsum(breaks, dtype=np.int32)[self.words.starts] + text
         self.text = text
         encoded = part.column("lang").dictionary_encode()
         seeds = [
@@ -73,7 +72,7 @@ def _counted(frequent):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", _SLICE):
+            for part in slices(batch, "text"):
                 runs = Runs(part)
                 found = []
                 if frequent is None:
@@ -96,7 +95,7 @@ def _texts(frequent):
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", _SLICE):
+            for part in slices(batch, "text"):
                 runs = Runs(part)
                 words, raw = runs.words, runs.words.data.tobytes().translate(_LOWER)
                 langs, docs = part.column("lang"), part.column("doc_id")
