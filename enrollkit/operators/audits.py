@@ -130,10 +130,10 @@ def mischarged_enrollments(raw: DataFrame) -> DataFrame:
     charged.  A NULL tariff is ignored; lines without a total price or any tariff
     cannot be judged and are absent.  A line landed twice counts once.
     """
-    total, resident, public = (F.col(x) for x in ("total_price", "resident_price", "public_price"))
-    far_resident, far_public = (F.round(F.abs(total - tariff), 2) for tariff in (resident, public))
-    nearer = (far_resident < far_public) | ((far_resident == far_public) & (resident <= public))
-    expected = F.when(public.isNull() | nearer, resident).otherwise(public)
+    total, low, high = F.col("total_price"), F.least("resident_price", "public_price"), F.greatest("resident_price", "public_price")
+    # Outside both tariffs the nearer one is plain; far away, differences would lose it to rounding.
+    nearer_low = (total <= low) | (F.round(total - low, 2) <= F.round(high - total, 2))
+    expected = F.when(total >= high, high).when(nearer_low, low).otherwise(high)
     prices = {x: round_half_up(x, 2) for x in ("total_price", "resident_price", "public_price")}
     return (
         raw.select(*S.LINE_KEY, "student_id", "workshop", "period", *prices)

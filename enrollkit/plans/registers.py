@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollkit.operators import sessions, students
+from enrollkit.operators import changes, sessions, students, tariffs
 from enrollkit.session import shared_dir, source_key
 from enrollkit.sinks import latest_published, publish_tables
 from enrollkit.sources.delimited import parse_extract_lines
@@ -57,3 +57,19 @@ def schedule_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_slot_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per session against the places available there."""
     return sessions.venue_slot_occupancy(enrollment_raw(spark, data_dir), venue_capacity(spark, data_dir))
+
+
+def tariff_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each workshop's tariffs held."""
+    return tariffs.tariff_periods(enrollment_raw(spark, data_dir))
+
+
+def outdated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments charged at a tariff that no longer held."""
+    return tariffs.outdated_charges(enrollment_raw(spark, data_dir))
+
+
+def enrollment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each extract, typed or text, changed against the one before."""
+    parsed = parse_extract_lines(extract_lines(spark, data_dir))
+    return changes.enrollment_changes(enrollment_raw(spark, data_dir), parsed, extract_files(spark, data_dir))

@@ -29,7 +29,7 @@ CUTOFF_LATENESS = "14 days"
 CUTOFF_WINDOW = "7 days"
 # Version of the streaming plans' state layout; default state folders include
 # it, so a changed plan starts fresh instead of resuming incompatible state.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, table: str = "enrollment_raw",
@@ -111,7 +111,7 @@ def cutoff_window_counts(lines: DataFrame, lateness: str = CUTOFF_LATENESS,
                          width: str = CUTOFF_WINDOW) -> DataFrame:
     """Enrollments per cutoff-date window, closed by a watermark on the cutoff date.
 
-    Lines without a valid cutoff date have no event time and are left out, and so
+    A line landed twice counts once. Lines without a valid cutoff date have no event time and are left out, and so
     are those dated more than ``LATEST_CUTOFF`` after they arrived (see
     :func:`future_cutoff_lines`), which would close all windows before their time.
     Lines arriving after their window closed are dropped.
@@ -120,7 +120,8 @@ def cutoff_window_counts(lines: DataFrame, lateness: str = CUTOFF_LATENESS,
         F.col("cutoff_ts").isNotNull() & ~_is_future_cutoff()
     )
     return (
-        timed.withWatermark("cutoff_ts", lateness)
+        _unique_lines(timed)
+        .withWatermark("cutoff_ts", lateness)
         .groupBy(F.window("cutoff_ts", width).alias("w"))
         .agg(F.count(F.lit(1)).alias("enrollments"))
         .select(
@@ -258,13 +259,20 @@ def _latest_or_empty(spark: SparkSession, out_dir: str, empty_schema: str) -> Da
 def streaming_cutoff_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    checkpoint: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Closed weekly cutoff-date windows over the landing folder; return all emitted."""
+    """Closed weekly cutoff-date windows over the landing folder; return all emitted.
+
+    They are in the folder ``counts`` of ``out_dir``. Lines left out because their cutoff date is
+    too far after their arrival are listed in ``future_lines`` beside it.
+    """
     out_dir, checkpoint = _work_dirs(spark, "cutoff_windows", data_dir, out_dir, checkpoint)
     stream = line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
-    run_available(cutoff_window_counts(stream), out_dir, checkpoint,
-                  "append", append=True)
+    for name, result in (
+        ("future_lines", _unique_lines(future_cutoff_lines(stream))),
+        ("counts", cutoff_window_counts(stream)),
+    ):
+        run_available(result, f"{out_dir}/{name}", f"{checkpoint}/{name}", "append", append=True)
     try:
-        return spark.read.parquet(out_dir).drop("batch_id")
+        return spark.read.parquet(f"{out_dir}/counts").drop("batch_id")
     except Exception as exc:  # no window closed yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame(

@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from enrollkit.operators.audits import mischarged_enrollments
 from enrollkit.operators.order_stats import exact_median
 from enrollkit.plans import landing, reports, store
-from enrollkit.sources.delimited import parse_extract_lines
+from enrollkit.sources.delimited import classify_extract_lines, malformed_extract_lines, parse_extract_lines
 from enrollkit.sources.tables import enrollment_raw, extract_files
 from enrollkit.streaming import intake
 from tests.compare import normalise
+from tests.lines import landed_lines
 
 
 def _rows(df):
@@ -46,11 +48,16 @@ def test_a_far_future_cutoff_date_hides_no_lines(spark, small_dir, scratch_dir):
     wrong = raw.limit(1).withColumn("cutoff_date", F.lit("20991231"))
     assert intake.future_cutoff_lines(wrong).count() == 1
     wrong.write.parquet(f"{scratch_dir}/bad/enrollment_raw_0.parquet")
-    raw.write.parquet(f"{scratch_dir}/bad/enrollment_raw_1.parquet")
+    raw.union(raw).write.parquet(f"{scratch_dir}/bad/enrollment_raw_1.parquet")
     raw.write.parquet(f"{scratch_dir}/good/enrollment_raw.parquet")
     bad, good = (
-        intake.streaming_cutoff_window_counts(spark, f"{scratch_dir}/{x}", max_files_per_trigger=1) for x in ("bad", "good")
+        intake.streaming_cutoff_window_counts(
+            spark, f"{scratch_dir}/{x}", out_dir=f"{scratch_dir}/{x}_out", max_files_per_trigger=1
+        )
+        for x in ("bad", "good")
     )
+    listed = spark.read.parquet(f"{scratch_dir}/bad_out/future_lines").select(raw.columns)
+    assert _rows(listed) == _rows(wrong)
     assert _rows(bad) == _rows(good) and good.count() > 0
 
 
@@ -91,3 +98,19 @@ def test_carriage_returns_and_kept_text(spark):
     assert [r.age for r in found] == [None, 25, 25]
     assert [r.geo_code for r in found] == ["g", "g", "g\r"]
     assert [r.unparsable_line for r in found] == [texts[0], None, None]
+
+
+def test_an_age_too_large_is_reported(spark):
+    # Made-up lines with an age that is a number but fits no INT.
+    fields = ["20240101", "s", "", "99999999999", "M", "w", "v", "d", "t", "p", "1", "2", "3", "a", "b", "c", "g"]
+    lines = spark.createDataFrame([(1, 2, ";".join(fields))], "extract_id long, line_no int, line string")
+    assert [tuple(r)[3:] for r in malformed_extract_lines(lines).collect()] == [(17, True, False)]
+    assert classify_extract_lines(lines).first().malformed
+    assert parse_extract_lines(lines, keep_unparsable=True).first().unparsable_line
+
+
+def test_huge_charges_are_held_against_the_nearer_tariff(spark):
+    prices = [(80.0, 100.0, t) for t in (1e18, -1e18, 90.0, 91.0, 89.0)] + [(100.0, 80.0, 1e18), (None, 80.0, 1e18), (80.0, 100.0, None)]
+    names = ("resident_price", "public_price", "total_price")
+    found = mischarged_enrollments(landed_lines(spark, [dict(zip(names, p)) for p in prices]))
+    assert [r.expected_price for r in found.orderBy("line_no").collect()] == [100, 80, 80, 100, 80, 100, 80]

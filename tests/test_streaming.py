@@ -102,7 +102,7 @@ def test_cutoff_windows_equal_closed_batch_windows(spark, odd_dir, dirs):
 
     out, cp = dirs
     got = intake.streaming_cutoff_window_counts(spark, odd_dir, out_dir=out, checkpoint=cp)
-    timed = enrollment_raw(spark, odd_dir).withColumn(
+    timed = enrollment_raw(spark, odd_dir).dropDuplicates(list(S.LINE_KEY)).withColumn(
         "ts", compact_date("cutoff_date").cast("timestamp")
     ).where(F.col("ts").isNotNull())
     newest = timed.agg(F.max("ts")).first()[0]
