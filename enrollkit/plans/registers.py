@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollkit.operators import changes, sessions, students, tariffs
+from enrollkit.operators import changes, identity, name_variants, sessions, students, tariffs
 from enrollkit.session import shared_dir, source_key
 from enrollkit.sinks import latest_published, publish_tables
 from enrollkit.sources.delimited import parse_extract_lines
@@ -73,3 +73,13 @@ def enrollment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each extract, typed or text, changed against the one before."""
     parsed = parse_extract_lines(extract_lines(spark, data_dir))
     return changes.enrollment_changes(enrollment_raw(spark, data_dir), parsed, extract_files(spark, data_dir))
+
+
+def workshop_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a workshop name with its usual one."""
+    return name_variants.workshop_name_variants(enrollment_raw(spark, data_dir))
+
+
+def student_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student codes that probably belong to one person."""
+    return identity.student_identity_links(enrollment_store(spark, data_dir), enrollment_raw(spark, data_dir))
