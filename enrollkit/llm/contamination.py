@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollkit.llm.staging import staged
-from enrollkit.llm.words import ALPHANUMERIC_LOWER, slices, word_hashes
+from enrollkit.llm.words import ALPHANUMERIC_LOWER, run_hashes, slices, word_hashes
 
 WINDOW_WORDS = 10
 #: Characters of benchmark text sent to the tasks at once.
@@ -28,12 +28,17 @@ _STATE = "doc_id {id}, text string, n_words long, starts array<long>, ends array
 
 
 class Suffixes(NamedTuple):
-    """Benchmark suffixes: where each starts in ``words``, how many words must match, and its item."""
+    """Distinct beginnings of benchmark suffixes.
+
+    Each starts at ``starts`` in ``words``, matches by its first ``needed`` words, and occurs in the
+    items ``items[bounds[i]:bounds[i + 1]]``, which go by ``names``.
+    """
 
     words: np.ndarray
     starts: np.ndarray
     needed: np.ndarray
     items: np.ndarray
+    bounds: np.ndarray
     names: np.ndarray
 
 
@@ -44,7 +49,22 @@ def benchmark_suffixes(names: list[str | None], texts: list[str | None], window:
     counts = np.where(lengths > 0, lengths - needed + 1, 0)
     items = np.repeat(np.arange(len(texts)), counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return Suffixes(words.hashes, words.bounds[items] + within, needed[items], items, np.array(names, dtype=object))
+    starts, needed = words.bounds[items] + within, needed[items]
+    # An item that repeats itself, or others, adds no further beginning to look up.
+    prints = np.zeros(len(starts), dtype=np.uint64)
+    for size in np.unique(needed).tolist():
+        at = needed == size
+        prints[at] = run_hashes(words.hashes, size)[starts[at]] + np.uint64(size)
+    prints, first, which = np.unique(prints, return_index=True, return_inverse=True)
+    pairs = np.unique(np.stack([which, items]), axis=1)
+    bounds = np.searchsorted(pairs[0], np.arange(len(prints) + 1))
+    return Suffixes(words.hashes, starts[first], needed[first], pairs[1], bounds, np.array(names, dtype=object))
+
+
+def _items_of(suffixes: Suffixes, which: np.ndarray) -> np.ndarray:
+    """The items in which any of some beginnings occurs."""
+    found = [suffixes.items[suffixes.bounds[i] : suffixes.bounds[i + 1]] for i in np.unique(which).tolist()]
+    return np.unique(np.concatenate(found))
 
 
 def _heads(words: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
@@ -109,7 +129,7 @@ def _search(block, last: bool):
                             s, e, items = spans.setdefault(int(docs[a]), ([], [], []))
                             s.append(own)
                             e.append(own + suffixes.needed[which[a:b]])
-                            items.append(np.unique(suffixes.items[which[a:b]]))
+                            items.append(_items_of(suffixes, which[a:b]))
                 yield _with_spans(part, np.diff(words.bounds), spans, suffixes.names, last)
 
     return search
@@ -177,7 +197,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window: int
     """Per document how many of its words lie in benchmark passages, and of which items.
 
     Built on :func:`benchmark_matches`, with the same treatment of odd rows.
-    ``items_sha256`` identifies the set of items; ``longest_match`` is in words.
+    ``items_sha256`` identifies the set of items; ``longest_stretch`` is the largest number of such
+    words in a row, which can come from several items.
     """
     lengths = F.zip_with("starts", "ends", lambda start, end: end - start)
     found = benchmark_matches(documents, benchmark, window).withColumn("lengths", lengths)
@@ -189,7 +210,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window: int
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("starts") > 0).alias("contaminated"),
-        F.coalesce(F.array_max("lengths"), F.lit(0)).alias("longest_match"),
+        F.coalesce(F.array_max("lengths"), F.lit(0)).alias("longest_stretch"),
     )
 
 

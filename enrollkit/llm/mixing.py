@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from enrollkit.llm.staging import staged
+from enrollkit.llm.staging import free_names, staged
 
 SEED = 17
 #: Sources weigh as their number of documents to this power: below 1, small ones gain.
 EVENNESS = 0.7
+#: Copies of a document that are listed at once.
+BLOCK = 10_000
 
 
 def poisson_quantiles(points: np.ndarray, mean: float) -> np.ndarray:
@@ -55,7 +57,7 @@ def mixed(documents: DataFrame, weights: DataFrame, total: int | None = None, se
 
     The result has about ``total`` rows (by default as many as the input) in random
     order, with the columns of ``documents`` and ``copy``, which counts the repetitions
-    of a document from 1. Rows without source are a source of their own. Sources without
+    of a document from 1 and replaces a column of that name. Rows without source are a source of their own. Sources without
     a positive weight are left out; weights of absent sources are spread over the others.
     Equal rows are repeated alike; the text may be null or empty.
     """
@@ -67,18 +69,22 @@ def mixed(documents: DataFrame, weights: DataFrame, total: int | None = None, se
     whole = rates.agg(F.sum("weight")).first()[0]
     if total is None:
         total = documents.count()
+    rated, mean, copies, block, nth = free_names(documents, "rated", "mean", "copies", "block", "nth")
     rates = rates.select(
-        F.col("source").alias("rated"), (F.col("weight") / F.lit(whole) * total / F.col("size")).alias("mean")
+        F.col("source").alias(rated), (F.col("weight") / F.lit(whole) * total / F.col("size")).alias(mean)
     )
-    row = F.xxhash64(F.lit(seed), "doc_id", "text")
-    point = (F.shiftrightunsigned(row, 11) + 0.5) / float(2**53)
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")
+    point = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(2**53)
+    # Counted in blocks, so that no array grows with the number of copies.
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(copies) - 1) / BLOCK))).alias(block)
+    in_block = F.least(F.lit(BLOCK), F.col(copies) - F.col(block) * BLOCK).cast("long")
+    kept = [F.col(f"`{name}`") for name in documents.columns if name != "copy"]
     return (
-        documents.withColumn("point", point)
-        .join(rates, F.col("source").eqNullSafe(F.col("rated")))
-        .withColumn("copies", _copies("point", "mean"))
-        .where("copies > 0")
-        .select(*[F.col(f"`{name}`") for name in documents.columns], copies)
+        documents.join(rates, F.col("source").eqNullSafe(F.col(rated)))
+        .select(*kept, _copies(point, F.col(mean)).alias(copies))
+        .where(F.col(copies) > 0)
+        .select(*kept, copies, blocks)
+        .select(*kept, block, F.explode(F.sequence(F.lit(1).cast("long"), in_block)).alias(nth))
+        .select(*kept, (F.col(block) * BLOCK + F.col(nth)).alias("copy"))
         .repartition(F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
         .sortWithinPartitions(F.xxhash64(F.lit(seed + 2), "doc_id", "text", "copy"))
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollkit.llm.staging import staged
+from enrollkit.llm.staging import free_names, staged
 
 #: Every line with text counts; blank lines go only within a longer repeated run.
 LEAST_CHARS = 1
@@ -94,7 +94,7 @@ def without_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS)
     """``documents`` with later copies of repeated line runs cut out of ``text``.
 
     The result has the columns of ``documents`` and ``n_removed``, the number of lines
-    cut. The first copy of each run stays, and so do repeated runs that have fewer than
+    cut, which replaces a column of that name. The first copy of each run stays, and so do repeated runs that have fewer than
     ``least_chars`` characters as a whole. A document of which nothing is left has an
     empty text. Null and empty texts, and rows without ``doc_id``, stay as they are;
     rows equal in ``doc_id`` and text count as one document and are all cut alike.
@@ -105,19 +105,23 @@ def without_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS)
         .groupBy("doc_id", "text_key")
         .agg(F.array_sort(F.collect_set("line")).alias("cut_lines"))
     )
+    cut_id, cut_key, cut_lines = free_names(documents, "cut_id", "cut_key", "cut_lines")
     lines = F.split("text", "\n")
     edges = F.arrays_zip(
-        F.concat(F.array(F.lit(-1)), "cut_lines").alias("after"),
-        F.concat("cut_lines", F.array(F.size(lines))).alias("before"),
+        F.concat(F.array(F.lit(-1)), cut_lines).alias("after"),
+        F.concat(cut_lines, F.array(F.size(lines))).alias("before"),
     )
     kept = F.flatten(
         F.transform(edges, lambda gap: F.slice(lines, gap["after"] + 2, gap["before"] - gap["after"] - 1))
     )
-    names = [F.col(f"`{name}`") for name in documents.columns]
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    cut = cut.select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), "cut_lines")
-    joined = documents.join(cut, (F.col("doc_id") == F.col("cut_id")) & (_text_key() == F.col("cut_key")), "left")
+    text = F.when(F.col(cut_lines).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    cut = cut.toDF(cut_id, cut_key, cut_lines)
+    joined = documents.join(cut, (F.col("doc_id") == F.col(cut_id)) & (_text_key() == F.col(cut_key)), "left")
     return joined.select(
-        *[text.alias("text") if name == "text" else column for name, column in zip(documents.columns, names)],
-        F.coalesce(F.size("cut_lines"), F.lit(0)).alias("n_removed"),
+        *[
+            text.alias("text") if name == "text" else F.col(f"`{name}`")
+            for name in documents.columns
+            if name != "n_removed"
+        ],
+        F.coalesce(F.size(cut_lines), F.lit(0)).alias("n_removed"),
     )

@@ -16,3 +16,9 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for helper columns, lengthened where ``df`` has columns of these names."""
+    taken = " ".join(df.columns).lower()
+    return [name + "_" * (taken.count("_") + 1) if name in taken else name for name in names]

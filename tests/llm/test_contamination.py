@@ -2,8 +2,11 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
+
 from enrollkit.llm import contamination
 from enrollkit.llm.contamination import contamination_report, without_contaminated
+from enrollkit.llm.words import ALPHANUMERIC_LOWER, word_hashes
 from enrollkit.sources.tables import read_table
 from tests.llm.texts import documents_of, prose
 
@@ -86,3 +89,11 @@ def test_removal_keeps_clean_and_unnamed_rows(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [2, 3, None]
     assert without_contaminated(df, benchmark.where("false")).count() == 5
     assert without_contaminated(df.where("false"), benchmark).count() == 0
+
+
+def test_repeated_words_match_once_per_place():
+    texts = pa.array(["x " * 1_000_000])
+    suffixes = contamination.benchmark_suffixes(["a", "b"], ["x " * 2000, "x " * 12], 10)
+    words = word_hashes(texts, ALPHANUMERIC_LOWER)
+    found = [len(at) for at, _ in contamination.matches(words.hashes, words.bounds, suffixes)]
+    assert len(suffixes.starts) == 1 and sum(found) == 999_991

@@ -46,3 +46,18 @@ def test_odd_rows(spark):
     assert {r.source for r in mixed(documents, weights, total=5000).collect()} == {None, "a"}
     assert mixed(documents.where("false"), weights).count() == 0
     assert mixed(documents, weights.where("false")).count() == 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    rows = [(i, "x", "a", i, -i, 0.5, 7, "r", 1) for i in range(50)]
+    names = "doc_id long, text string, source string, point int, copies int, mean double, copy int, row string, block int"
+    documents = spark.createDataFrame(rows, names)
+    out = mixed(documents, even_weights(documents), total=500).collect()
+    assert {(r.point, r.copies, r.mean, r.row, r.block) for r in out} <= {(i, -i, 0.5, "r", 1) for i in range(50)}
+    assert out and max(r.copy for r in out) > 7
+
+
+def test_many_copies_of_one_document(spark):
+    documents = spark.createDataFrame([(1, "x", "a")], "doc_id long, text string, source string")
+    out = mixed(documents, even_weights(documents), total=45_000)
+    assert out.count() == out.distinct().count() == out.agg({"copy": "max"}).first()[0] > 40_000

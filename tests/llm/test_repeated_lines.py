@@ -64,3 +64,10 @@ def test_odd_rows(spark):
         key=str,
     )
     assert without_repeated_lines(df.where("false")).count() == 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    rows = [(1, "a\nb", 1, "k", 2, 3, "t"), (2, "a\nc", 4, "l", 5, 6, "u")]
+    names = "doc_id long, text string, cut_id int, cut_key string, cut_lines int, n_removed int, text_key string"
+    out = without_repeated_lines(spark.createDataFrame(rows, names)).drop("n_removed")
+    assert sorted(map(tuple, out.collect())) == [(1, "a\nb", 1, "k", 2, "t"), (2, "c", 4, "l", 5, "u")]
