@@ -1,10 +1,10 @@
 """Phrases that occur more often than their parts would suggest, per language.
 
 Runs of up to four words are counted by Rabin-Karp fingerprints, which prefix sums of
-polynomials give for all runs of a text at once. Only the fingerprints and their counts are shuffled.
-Longer runs are counted only where all pairs of words in them are frequent. The texts of
-frequent runs are read in the end, and counted by text, so runs that share a
-fingerprint never mix.
+polynomials give for all runs of a text at once. Only the fingerprints are shuffled, with their
+counts and the document of one occurrence, and longer runs only where all pairs of words in
+them are frequent. The text of a frequent run is read at that occurrence and checked against
+the others; where different runs share a fingerprint, all are read and counted by text.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ TOP = 2000
 #: The filter of frequent fingerprints has 2 ** 27 bits (16 MB) however many there are. When
 #: it fills up it lets infrequent ones pass too, which costs time but changes no result.
 FILTER_SLOTS = 21
+#: Bits of the second fingerprint, which tells whether runs with equal fingerprints are equal.
+CHECK_BITS = 24
 
 _BREAKS = bytes(b in b".,;:!?\n\v\f\r" for b in range(256))
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -60,6 +62,15 @@ class Runs:
             return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=bool)
         return mix(run_hashes(self.words.hashes, n) + self.seed[:size]), self.piece[n - 1 :] == self.piece[:size]
 
+    def checks(self, at: np.ndarray, n: int) -> np.ndarray:
+        """A second, short fingerprint of the runs of ``n`` words that start at some words."""
+        lengths = (self.words.ends - self.words.starts).astype(np.uint64)
+        other = mix(self.words.hashes ^ lengths * np.uint64(0x9E3779B97F4A7C15))
+        total = self.seed[at].copy()
+        for i in range(n):
+            total = mix(total + other[at + i])
+        return (total >> np.uint64(64 - CHECK_BITS)).astype(np.int64)
+
 
 def _passes(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
     slot = (prints >> np.uint64(64 - FILTER_SLOTS)).astype(np.int64)
@@ -67,77 +78,97 @@ def _passes(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (bits[slot] >> bit) & np.uint64(1) == 1
 
 
+def _with_doc(prints: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    return mix(prints ^ mix(docs.view(np.uint64)))
+
+
 def _counted(frequent):
-    """``(print, n)`` of words and pairs, or, given the frequent ones, of longer runs made of frequent pairs."""
+    """``(print, n, doc, check)`` of words and pairs, or, given the frequent ones, of longer runs made of such pairs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                runs = Runs(part)
-                found = []
-                if frequent is None:
-                    found = [prints[whole] for prints, whole in map(runs.fingerprints, (1, 2))]
-                else:
-                    prints, whole = runs.fingerprints(2)
-                    pairs = whole & _passes(frequent.value, prints)
-                    for n in range(3, MOST_WORDS + 1):
-                        prints, _ = runs.fingerprints(n)
-                        inside = np.logical_and.reduce([pairs[i : i + len(prints)] for i in range(n - 1)])
-                        found.append(prints[inside])
-                prints, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n)], ["print", "n"])
+                runs, docs = Runs(part), part.column("doc").to_numpy()
+                prints, whole = runs.fingerprints(2)
+                pairs = whole if frequent is None else whole & _passes(frequent.value, prints)
+                for size in (1, 2) if frequent is None else range(3, MOST_WORDS + 1):
+                    prints, _ = runs.fingerprints(size)
+                    inside = np.ones(len(prints), dtype=bool)
+                    for i in range(size - 1):
+                        inside &= pairs[i : i + len(prints)]
+                    at = np.flatnonzero(inside)
+                    at = at[np.argsort(prints[at], kind="stable")]
+                    prints = prints[at]
+                    first = np.flatnonzero(np.concatenate([[len(at) > 0], prints[1:] != prints[:-1]]))
+                    checks = np.add.reduceat(runs.checks(at, size), first) if len(at) else at
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(prints[first].view(np.int64)), pa.array(np.diff(np.append(first, len(at)))),
+                         pa.array(docs[runs.text[at[first]]]), pa.array(checks % (1 << CHECK_BITS))],
+                        ["print", "n", "doc", "check"],
+                    )
 
     return count
 
 
-def _texts(frequent):
-    """``(lang, size, phrase, n, doc_id, start)`` of the runs that pass the filter, and of all words as size 0."""
+def _texts(wanted, at_pointers: bool):
+    """``(lang, size, phrase, n, doc_id, start, print, check)`` of the wanted runs, and of all words as size 0.
+
+    Wanted are fingerprints, or fingerprints in the documents that their pointers name.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                runs = Runs(part)
+                runs, docs = Runs(part), part.column("doc").to_numpy()
                 words, raw = runs.words, runs.words.data.tobytes().translate(_LOWER)
-                langs, docs = part.column("lang"), part.column("doc_id")
+                langs, ids = part.column("lang"), part.column("doc_id")
                 total = pa.table({"lang": langs, "n": np.diff(words.bounds)}).group_by("lang").aggregate([("n", "sum")])
                 none = pa.nulls(total.num_rows, pa.int64())
                 yield from pa.table(
                     {"lang": total["lang"], "size": pa.array([0] * total.num_rows, pa.int32()),
-                     "phrase": [""] * total.num_rows, "n": total["n_sum"], "doc_id": none, "start": none}
+                     "phrase": pa.array([""] * total.num_rows, pa.string()), "n": total["n_sum"], "doc_id": none,
+                     "start": none, "print": none, "check": none}
                 ).to_batches()
                 first_byte = np.zeros(part.num_rows, dtype=np.int64)
                 lengths = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False)
                 np.cumsum(lengths[:-1], out=first_byte[1:])
                 for size in range(1, MOST_WORDS + 1):
                     prints, whole = runs.fingerprints(size)
-                    at = np.flatnonzero(whole)
-                    at = at[_passes(frequent.value, prints[at])]
-                    _, first, n = np.unique(prints[at], return_index=True, return_counts=True)
-                    at = at[first]
+                    sought = _with_doc(prints, docs[runs.text[: len(prints)]]) if at_pointers else prints
+                    at = np.flatnonzero(whole & _passes(wanted.value, sought))
+                    # The check tells apart runs that share a fingerprint.
+                    checks = runs.checks(at, size)
+                    _, first, n = np.unique(mix(sought[at]) ^ checks.view(np.uint64), return_index=True, return_counts=True)
+                    at, checks = at[first], checks[first]
                     starts, ends = words.starts[at], words.ends[at + size - 1]
                     phrases = [b" ".join(raw[a:b].split()).decode() for a, b in zip(starts.tolist(), ends.tolist())]
                     text = runs.text[at]
                     yield pa.RecordBatch.from_arrays(
                         [langs.take(pa.array(text)), pa.array(np.full(len(at), size, dtype=np.int32)),
-                         pa.array(phrases, pa.string()), pa.array(n), docs.take(pa.array(text)),
-                         pa.array(starts - first_byte[text])],
-                        ["lang", "size", "phrase", "n", "doc_id", "start"],
+                         pa.array(phrases, pa.string()), pa.array(n), ids.take(pa.array(text)),
+                         pa.array(starts - first_byte[text]), pa.array(prints[at].view(np.int64)), pa.array(checks)],
+                        ["lang", "size", "phrase", "n", "doc_id", "start", "print", "check"],
                     )
 
     return read
 
 
-def _frequent(counted: DataFrame, least: int) -> np.ndarray:
-    """The filter bits of all fingerprints that occur often enough."""
-    counted = counted.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("print", 64 - FILTER_SLOTS)
-    bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(print, {64 - FILTER_SLOTS - 6}) & 63 AS INT))")
-    rows = counted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+def _filter(keys: DataFrame) -> np.ndarray:
+    """The filter bits of all ``key`` values."""
+    slot = F.shiftrightunsigned("key", 64 - FILTER_SLOTS)
+    bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(key, {64 - FILTER_SLOTS - 6}) & 63 AS INT))")
+    rows = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << FILTER_SLOTS, dtype=np.uint64)
     bits[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
 
 
+def _pointers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = _with_doc(batch.column("print").to_numpy().view(np.uint64), batch.column("doc").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+
+
 def frequent_runs(documents: DataFrame, least: int = LEAST) -> DataFrame:
     """``(lang, size, phrase, n, doc_id, start)`` of all runs of one to four words with ``least`` occurrences.
 
@@ -146,19 +177,41 @@ def frequent_runs(documents: DataFrame, least: int = LEAST) -> DataFrame:
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("und")).alias("lang"), "text"
-    )
-    short = _frequent(texts.mapInArrow(_counted(None), "print long, n long"), least)
-    long = _frequent(texts.mapInArrow(_counted(context.broadcast(short)), "print long, n long"), least)
-    found = texts.mapInArrow(
-        _texts(context.broadcast(short | long)), "lang string, size int, phrase string, n long, doc_id long, start long"
-    )
-    return (
-        found.groupBy("lang", "size", "phrase")
-        .agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"))
-        .where((F.col("n") >= least) | (F.col("size") == 0))
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"),
+        F.coalesce("lang", F.lit("und")).alias("lang"),
+        "text",
     )
 
+    def counted(pairs) -> DataFrame:
+        rows = texts.mapInArrow(_counted(pairs), "print long, n long, doc long, check long")
+        sums = rows.groupBy("print").agg(F.sum("n").alias("n"), F.min("doc").alias("doc"), F.sum("check").alias("sum"))
+        return staged(sums.where(F.col("n") >= least), "frequent_prints")
+
+    def read(wanted: np.ndarray, at_pointers: bool) -> DataFrame:
+        columns = "lang string, size int, phrase string, n long, doc_id long, start long, print long, check long"
+        found = texts.mapInArrow(_texts(context.broadcast(wanted), at_pointers), columns)
+        return found.groupBy("lang", "size", "phrase", "print", "check").agg(
+            F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start")
+        )
+
+    short = counted(None)
+    prints = short.union(counted(context.broadcast(_filter(short.select(F.col("print").alias("key"))))))
+    # Each frequent run is read where its pointer leads.
+    found = staged(read(_filter(prints.mapInArrow(_pointers, "key long")), True), "pointed_runs")
+    columns = ["lang", "size", "phrase", "n", "doc_id", "start"]
+    # All occurrences are this text when their checks add up to as many times its own.
+    same = F.pmod(F.col("sum") - F.col("check") * F.pmod("n", F.lit(1 << CHECK_BITS)), F.lit(1 << CHECK_BITS)) == 0
+    verified = staged(found.drop("n").join(prints, "print").where(same).select("print", *columns), "verified_runs")
+    result = found.where("size = 0").select(columns).union(verified.select(columns))
+    mixed = prints.join(verified, "print", "left_anti").select(F.col("print").alias("key"))
+    if not mixed.isEmpty():
+        # Several runs share a fingerprint, so all their occurrences are read and counted by text.
+        recounted = read(_filter(mixed), False).where((F.col("n") >= least) & (F.col("size") > 0))
+        mixed = mixed.withColumnRenamed("key", "print")
+        result = result.union(recounted.join(mixed, "print", "left_semi").select(columns))
+    return result
+
 
 def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of each language of ``documents (doc_id, lang, text)``, best first.

@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from enrollkit.llm import phrases
 from enrollkit.llm.phrases import collocations
 from enrollkit.sources.tables import read_table
 from tests.llm.test_near_duplicates import A_TO_Z
@@ -21,16 +23,16 @@ def expected(documents, least: int, top: int) -> list:
                 runs[lang].update(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
     out = []
     for lang, f in runs.items():
-        phrases = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        frequent = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
         dropped = {
             p[i : i + n]
-            for p, a in phrases.items()
+            for p, a in frequent.items()
             for n in range(2, len(p))
             for i in range(len(p) - n + 1)
             if 100 * a >= 80 * f[p[i : i + n]]
         }
         rows = []
-        for p, a in phrases.items():
+        for p, a in frequent.items():
             if p not in dropped:
                 score, _, l, r = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
                 rows.append((-score, -a, " ".join(p).encode(), l, r))
@@ -55,6 +57,22 @@ def test_phrases_equal_a_plain_count(spark, least, top):
     assert found(collocations(df, least, top)) == expected(documents * 2, least, top)
 
 
+def test_runs_that_share_a_fingerprint_are_told_apart(spark, monkeypatch):
+    class Weak(phrases.Runs):
+        """Keeps so few bits of each fingerprint that many runs share one."""
+
+        def fingerprints(self, n):
+            prints, whole = phrases.Runs.fingerprints(self, n)
+            return prints >> np.uint64(55) << np.uint64(55), whole
+
+    monkeypatch.setattr(phrases, "Runs", Weak)
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(40)]
+    documents = [(i, "en", " ".join(rng.choice(words) for _ in range(60)) + " a b c d") for i in range(200)]
+    df = spark.createDataFrame(documents, "doc_id long, lang string, text string").repartition(3)
+    assert found(collocations(df, 8, 2000)) == expected(documents, 8, 2000)
+
+
 def test_phrases_of_stored_documents(spark, small_dir):
     documents = read_table(spark, small_dir, "documents")
     rows = documents.select("doc_id", "lang", "text").collect()
