@@ -14,7 +14,8 @@ SESSION_KEY = ("venue", "period", "weekdays", "time_slot")
 TIME_SLOT = "([01][0-9]|2[0-3]):[0-5][0-9]-([01][0-9]|2[0-3]):[0-5][0-9]"
 
 
-def _session() -> list[Column]:
+def session_texts() -> list[Column]:
+    """The four parts that name a session, in one spelling."""
     texts = {"venue": standard_text, "period": standard_text, "weekdays": compact_text, "time_slot": compact_text}
     return [texts[c](c).alias(c) for c in SESSION_KEY]
 
@@ -32,13 +33,13 @@ def venue_slot_occupancy(raw: DataFrame, capacity: DataFrame) -> DataFrame:
     """
     lines = raw.select(*S.LINE_KEY, *SESSION_KEY, "student_id").dropDuplicates(list(S.LINE_KEY))
     taken = lines.select(
-        *_session(),
+        *session_texts(),
         F.lit(1).alias("line"),
         standard_text("student_id").alias("student_id"),
         F.lit(None).cast("bigint").alias("places"),
     )
     offered = capacity.select(
-        *_session(),
+        *session_texts(),
         F.lit(None).cast("int").alias("line"),
         F.lit(None).cast("string").alias("student_id"),
         F.col("capacity").cast("bigint").alias("places"),
@@ -59,6 +60,17 @@ def _minute(text: str, start: int) -> Column:
     return F.substring(text, start, 2).cast("int") * 60 + F.substring(text, start + 3, 2).cast("int")
 
 
+def booked_hours(bookings: DataFrame) -> DataFrame:
+    """``bookings`` with ``days``, ``starts`` and ``ends`` (in minutes), without those whose hours are not valid."""
+    return (
+        bookings.where(F.col("time_slot").rlike(f"^{TIME_SLOT}\\z"))
+        .withColumn("days", F.array_remove(F.split("weekdays", "-"), ""))
+        .withColumn("starts", _minute("time_slot", 1))
+        .withColumn("ends", _minute("time_slot", 7))
+        .where("starts < ends")
+    )
+
+
 def schedule_clashes(raw: DataFrame) -> DataFrame:
     """Pairs of bookings of one student and term, in different workshops, that overlap.
 
@@ -75,14 +87,10 @@ def schedule_clashes(raw: DataFrame) -> DataFrame:
             *[standard_text(c).alias(c) for c in ("student_id", "period", "workshop")],
             *[compact_text(c).alias(c) for c in ("weekdays", "time_slot")],
         )
-        .where((F.col("student_id") != "") & (F.col("period") != "") & (F.col("workshop") != ""))
-        .where((F.col("weekdays") != "") & F.col("time_slot").rlike(f"^{TIME_SLOT}\\z"))
+        .where("student_id <> '' AND period <> '' AND workshop <> '' AND weekdays <> ''")
         .distinct()
-        .withColumn("days", F.array_remove(F.split("weekdays", "-"), ""))
-        .withColumn("starts", _minute("time_slot", 1))
-        .withColumn("ends", _minute("time_slot", 7))
-        .where("starts < ends")
     )
+    bookings = booked_hours(bookings)
     a, b = (
         bookings.select(
             "student_id", "period", *[F.col(c).alias(f"{c}_{x}") for c in (*booking, "days", "starts", "ends")]

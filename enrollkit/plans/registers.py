@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollkit.operators import changes, identity, name_variants, sessions, students, tariffs
-from enrollkit.session import shared_dir, source_key
+from enrollkit.operators import (
+    changes,
+    forecast,
+    identity,
+    name_variants,
+    regions,
+    seats,
+    sessions,
+    students,
+    tariffs,
+)
+from enrollkit.session import fresh_dir, shared_dir, source_key
 from enrollkit.sinks import latest_published, publish_tables
 from enrollkit.sources.delimited import parse_extract_lines
 from enrollkit.sources.tables import enrollment_raw, enrollment_store, extract_files, extract_lines, venue_capacity
@@ -83,3 +93,30 @@ def workshop_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student codes that probably belong to one person."""
     return identity.student_identity_links(enrollment_store(spark, data_dir), enrollment_raw(spark, data_dir))
+
+
+def seat_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gets a place in each session, in order of arrival, and who waits."""
+    return seats.seat_assignment(enrollment_raw(spark, data_dir), venue_capacity(spark, data_dir))
+
+
+def regional_student_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments, revenue and students per region with subtotals, from stored summaries."""
+    path = fresh_dir(spark, "regional_summaries")
+    regions.regional_summaries(enrollment_store(spark, data_dir)).write.parquet(path)
+    return regions.regional_student_totals(spark.read.parquet(path))
+
+
+def _taken(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [t(spark, data_dir).select("student_id", "workshop", "period") for t in (enrollment_raw, enrollment_store)]
+    return tables[0].union(tables[1])
+
+
+def term_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students that each workshop may expect in the coming term."""
+    return forecast.term_demand_forecast(_taken(spark, data_dir))
+
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off the forecast would have been for the latest term, beside repeating the term before."""
+    return forecast.forecast_errors(_taken(spark, data_dir))
