@@ -115,20 +115,20 @@ def schedule_clashes(raw: DataFrame) -> DataFrame:
 
 # -- the same results stated in DuckDB SQL, for the tests -----------------------
 
-_SESSION_SQL = ", ".join(
+SESSION_SQL = ", ".join(
     f"{(duck.compact_text if c in ('weekdays', 'time_slot') else duck.standard_text)(c)} AS {c}" for c in SESSION_KEY
 )
 
 VENUE_SLOT_OCCUPANCY_SQL = f"""
 WITH l AS (
-  SELECT {_SESSION_SQL}, {duck.standard_text('student_id')} AS student_id
+  SELECT {SESSION_SQL}, {duck.standard_text('student_id')} AS student_id
   FROM (SELECT DISTINCT ON (extract_id, line_no) * FROM enrollment_raw)
 ), t AS (
   SELECT venue, period, weekdays, time_slot, count(*) AS enrollments, count(DISTINCT student_id) AS students
   FROM l GROUP BY ALL
 ), c AS (
   SELECT venue, period, weekdays, time_slot, CAST(sum(capacity) AS BIGINT) AS capacity
-  FROM (SELECT {_SESSION_SQL}, capacity FROM venue_capacity) GROUP BY ALL
+  FROM (SELECT {SESSION_SQL}, capacity FROM venue_capacity) GROUP BY ALL
 )
 SELECT coalesce(t.venue, c.venue) AS venue, coalesce(t.period, c.period) AS period,
        coalesce(t.weekdays, c.weekdays) AS weekdays, coalesce(t.time_slot, c.time_slot) AS time_slot,

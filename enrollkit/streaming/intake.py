@@ -189,7 +189,7 @@ def run_available(query_df: DataFrame, out_dir: str, checkpoint: str, mode: str,
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _work_dirs(spark: SparkSession, name: str, data_dir: str, out_dir: str | None,
+def work_dirs(spark: SparkSession, name: str, data_dir: str, out_dir: str | None,
                checkpoint: str | None):
     base = shared_dir(spark, "streams", name, STATE_VERSION, source_key(data_dir))
     return out_dir or f"{base}/output", checkpoint or f"{base}/checkpoint"
@@ -199,7 +199,7 @@ def streaming_daily_intake(spark: SparkSession, data_dir: str, out_dir: str | No
                            checkpoint: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep intake per day and workshop current over the landing folder; return the latest."""
-    out_dir, checkpoint = _work_dirs(spark, "daily_intake", data_dir, out_dir, checkpoint)
+    out_dir, checkpoint = work_dirs(spark, "daily_intake", data_dir, out_dir, checkpoint)
     stream = line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     run_available(daily_intake(stream), out_dir, checkpoint, "complete")
     return latest_version(spark, out_dir)
@@ -214,7 +214,7 @@ def streaming_workshop_totals(spark: SparkSession, data_dir: str, out_dir: str |
     batch's distinct lines and revenue, the other each batch's newly seen
     students.  A batch costs work in proportion to its own lines.
     """
-    out_dir, checkpoint = _work_dirs(spark, "workshop_totals", data_dir, out_dir, checkpoint)
+    out_dir, checkpoint = work_dirs(spark, "workshop_totals", data_dir, out_dir, checkpoint)
     keys = ["workshop"]
     started = [
         stream.writeStream.outputMode("append")
@@ -264,7 +264,7 @@ def streaming_cutoff_window_counts(spark: SparkSession, data_dir: str, out_dir:
     They are in the folder ``counts`` of ``out_dir``. Lines left out because their cutoff date is
     too far after their arrival are listed in ``future_lines`` beside it.
     """
-    out_dir, checkpoint = _work_dirs(spark, "cutoff_windows", data_dir, out_dir, checkpoint)
+    out_dir, checkpoint = work_dirs(spark, "cutoff_windows", data_dir, out_dir, checkpoint)
     stream = line_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     for name, result in (
         ("future_lines", _unique_lines(future_cutoff_lines(stream))),
