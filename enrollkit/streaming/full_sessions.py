@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import nsmallest
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,31 +20,29 @@ from enrollkit.streaming.intake import line_stream, run_available, work_dirs
 _FULL = "venue string, period string, weekdays string, time_slot string, capacity bigint, filled_at timestamp"
 
 
-def _first_students(joined: pd.Series, places: int) -> pd.Series:
-    """When the first ``places`` different students joined, by student."""
-    return joined.groupby(level=0).min().sort_values(kind="stable").head(places)
-
-
 def _fill(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Report a session once, when its last place is taken.
 
-    The state holds the students seated so far, never more than there are places, and
+    The state holds the students seated so far, always fewer than there are places, and
     nothing but a mark once the session is full.
     """
-    students, times, full = state.get if state.exists else ([], [], False)
-    joined, places = pd.Series(times, index=students, dtype="int64"), 0
+    students, times, full = state.get if state.exists else ((), (), False)
+    joined, places = dict(zip(students, times)), 0
     for chunk in chunks:
-        if not full:
-            places = int(chunk["capacity"].iloc[0])
-            new = pd.Series(chunk["joined"].to_numpy(), index=chunk["student_id"])
-            joined = _first_students(pd.concat([joined, new]), places)
+        if full:
+            continue
+        places = int(chunk["capacity"].iloc[0])
+        for student, time in zip(chunk["student_id"].tolist(), chunk["joined"].tolist()):
+            joined[student] = min(time, joined.get(student, time))
+        # Students beyond the last place can only come back with an earlier line.
+        joined = dict(nsmallest(places, joined.items(), key=itemgetter(1)))
     if full:
         return
     if len(joined) < places:
-        state.update((list(joined.index), joined.tolist(), False))
+        state.update((list(joined), list(joined.values()), False))
         return
     state.update(([], [], True))
-    filled = pd.to_datetime(joined.iloc[-1:].to_numpy(), unit="us")
+    filled = pd.to_datetime([max(joined.values())], unit="us")
     yield pd.DataFrame({**dict(zip(SESSION_KEY, key)), "capacity": places, "filled_at": filled})
 
 
