@@ -9,6 +9,7 @@ from enrollkit.operators import (
     forecast,
     identity,
     name_variants,
+    open_data,
     regions,
     seats,
     sessions,
@@ -100,6 +101,17 @@ def seat_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return seats.seat_assignment(enrollment_raw(spark, data_dir), venue_capacity(spark, data_dir))
 
 
+def open_data_release(spark: SparkSession, data_dir: str, k: int = 5, target: str | None = None) -> DataFrame:
+    """Replace the published open data: enrollments in groups of at least ``k`` students.
+
+    The table ``withheld`` beside it tells how many enrollments are in no such group. Returns
+    the published groups read back.
+    """
+    release, withheld = open_data.open_data_release(enrollment_store(spark, data_dir), k)
+    tables = {"release": release, "withheld": withheld}
+    return spark.read.parquet(f"{_register(spark, data_dir, 'open_data_release', target, tables)}/release")
+
+
 def regional_student_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollments, revenue and students per region with subtotals, from stored summaries."""
     path = fresh_dir(spark, "regional_summaries")
