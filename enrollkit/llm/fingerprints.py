@@ -1,12 +1,11 @@
 """Document fingerprints from Merkle trees.
 
-A text is cut into sections of successive paragraphs, and paragraphs into pieces of a
-few words. Sections and pieces end where their own content says so, so an edit changes
-only the branches around it. Digests are joined upwards to one root: equal roots mean
-equal texts, and branches that differ show where two texts do.
+A text is cut into sections of successive paragraphs. Sections end where their own content
+says so, so an edit changes only the branches around it. Digests are joined upwards to one
+root: equal roots mean equal texts, and branches that differ show where two texts do.
 
-A fingerprint is the root followed by the least hashes of the pieces. It has a bounded
-length and tells how alike two texts are.
+A fingerprint is the root followed by the least hashes of short pieces of the text, which end
+by their content as well. It has a bounded length and tells how alike two texts are, in any script.
 """
 
 from __future__ import annotations
@@ -14,30 +13,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enrollkit.llm.staging import free_names
+
 #: Most piece hashes in a fingerprint. Texts with fewer pieces are compared exactly.
 PIECES = 64
 _ROOT_DIGITS, _DIGITS = 32, 8
-#: At least 12 characters up to a blank after one of some letters or marks, or 80 characters.
-_PIECE = r"(?s).{12,80}?(?:(?<=[aens.!?,;:|])\s+|\n+|$)|.{1,80}"
 
 
-def merkle_trees(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` with ``root`` and ``sections``, an array of arrays of paragraph digests.
+def _bytes_leaving(rest: int) -> str:
+    """A class of the bytes that leave ``rest`` when divided by four."""
+    return "[" + "".join(f"\\x{byte:02x}" for byte in range(rest, 256, 4)) + "]"
+
+
+#: At least 12 bytes, up to the next two of which the first leaves 0 and the second 1: about 18 bytes.
+#: Only text that repeats a few letters has none for long; its pieces end after 254 bytes.
+_END = _bytes_leaving(0) + _bytes_leaving(1)
+_PIECE = rf"(?s).{{12}}(?:(?!{_END}).){{0,240}}+.{{0,2}}+|.+"
+
+
+def merkle_trees(documents: DataFrame, text: str = "text", root: str = "root", sections: str = "sections") -> DataFrame:
+    """``documents`` with the columns ``root`` and ``sections``, an array of arrays of paragraph digests.
 
     Paragraphs are lines. A null text has the tree of an empty one.
     """
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    trees = documents.withColumn("paragraphs", F.transform(lines, lambda line: F.md5(line)))
-    n = F.size("paragraphs")
-    ends = F.filter(F.sequence(F.lit(1), n), lambda i: (F.element_at("paragraphs", i) < "4") | (i == n))
-    trees = trees.withColumn("ends", ends)
+    paragraphs, ends = free_names(documents, "paragraphs", "ends")
+    n = F.size(paragraphs)
+    last = F.filter(F.sequence(F.lit(1), n), lambda i: (F.element_at(paragraphs, i) < "4") | (i == n))
+    trees = documents.withColumn(paragraphs, F.transform(lines, lambda line: F.md5(line))).withColumn(ends, last)
 
     def section(end: Column, i: Column) -> Column:
-        before = F.coalesce(F.get("ends", i - 1), F.lit(0))
-        return F.slice("paragraphs", before + 1, end - before)
+        before = F.coalesce(F.get(ends, i - 1), F.lit(0))
+        return F.slice(paragraphs, before + 1, end - before)
 
-    trees = trees.withColumn("sections", F.transform("ends", section)).drop("paragraphs", "ends")
-    return trees.withColumn("root", F.md5(F.array_join(F.transform("sections", _digest), "")))
+    trees = trees.withColumn(sections, F.transform(ends, section)).drop(paragraphs, ends)
+    return trees.withColumn(root, F.md5(F.array_join(F.transform(sections, _digest), "")))
 
 
 def _digest(parts: Column) -> Column:
@@ -53,17 +63,20 @@ def edited_paragraphs(sections: Column, others: Column) -> Column:
 
 
 def with_fingerprint(documents: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """``documents`` with a fingerprint of the column ``text``.
+    """``documents`` with a fingerprint of the column ``text`` in the column ``name``.
 
-    Null and empty texts have the same fingerprint, which is like no other. ``root``
-    and ``sections`` must not be names of other columns that are still needed.
+    Null and empty texts have the same fingerprint, which is like no other. All other
+    columns stay as they are, whatever their names.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE), F.lit(0))
+    # One character per byte of UTF-8, so that letters of all scripts are told apart by 256 values.
+    by_byte = F.decode(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), "ISO-8859-1")
+    pieces = F.regexp_extract_all(by_byte, F.lit(_PIECE), F.lit(0))
     hashes = F.transform(pieces, lambda piece: F.shiftrightunsigned(F.xxhash64(piece), 64 - 4 * _DIGITS))
     least = F.slice(F.array_sort(F.array_distinct(hashes)), 1, PIECES)
     digits = F.transform(least, lambda x: F.lpad(F.lower(F.hex(x)), _DIGITS, "0"))
-    trees = merkle_trees(documents, text)
-    return trees.withColumn(name, F.concat("root", F.array_join(digits, ""))).drop("root", "sections")
+    root, sections = free_names(documents, "root", "sections")
+    trees = merkle_trees(documents, text, root, sections)
+    return trees.withColumn(name, F.concat(root, F.array_join(digits, ""))).drop(root, sections)
 
 
 def likeness(left: str, right: str) -> Column:

@@ -33,6 +33,26 @@ def test_likeness_follows_the_shared_part(spark):
     assert [r[0] for r in odd.select(likeness("x", "y")).collect()] == [1.0, 0.0, 1.0]
 
 
+def test_one_inserted_letter_changes_little_in_any_script(spark):
+    rng = random.Random(10)
+    # Made-up one-line texts: Latin, Cyrillic and Chinese letters, and letters without any blanks.
+    alphabets = ["etaoinshrdlu   ", "оеаинтсрвлкмдп   ", [chr(c) for c in range(0x4E00, 0x5A00)], "abcdefghijklmnopqrstuvwxyz0123456789"]
+    rows = []
+    for script, letters in enumerate(alphabets):
+        text = "".join(rng.choices(letters, k=1500))
+        rows += [(script, text, text[:at] + "x" + text[at:]) for at in range(0, 1500, 100)]
+    df = spark.createDataFrame(rows, "script int, a string, b string")
+    df = with_fingerprint(with_fingerprint(df, "a", "x"), "b", "y")
+    found = df.groupBy("script").agg(F.min(likeness("x", "y")).alias("least")).collect()
+    assert len(found) == 4 and all(r.least > 0.9 for r in found)
+
+
+def test_long_text_of_one_letter(spark):
+    df = spark.range(1).select(F.repeat(F.lit("a"), 3_000_000).alias("a"), F.repeat(F.lit("a"), 2_999_999).alias("b"))
+    row = with_fingerprint(with_fingerprint(df, "a", "x"), "b", "y").select("x", "y", likeness("x", "y").alias("near")).first()
+    assert row.x != row.y and row.near >= 0.5
+
+
 def test_differing_branches_locate_edits(spark):
     lines = [f"paragraph {i}" for i in range(60)]
     changed = [*lines[:20], "new", *lines[21:]]
@@ -42,5 +62,12 @@ def test_differing_branches_locate_edits(spark):
     assert row.root != row.root_a and row.new == [row.want]
 
 
+def test_other_columns_stay(spark):
+    names = ["root", "sections", "paragraphs", "Ends", "root_"]
+    df = spark.createDataFrame([("a\nb", *names)], ["text", *names])
+    row = with_fingerprint(df).drop("text").first()
+    assert row[:-1] == tuple(names) and row.fingerprint == with_fingerprint(df.select("text")).first().fingerprint
+
+
 def test_empty_table(spark):
     assert with_fingerprint(spark.createDataFrame([], "doc_id long, text string")).count() == 0
