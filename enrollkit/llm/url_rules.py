@@ -2,8 +2,11 @@
 
 URLs covered by a hand-written rule are labelled examples. FP-growth finds the
 combinations of URL tokens that go with one verdict; combinations with enough support
-and confidence judge the remaining URLs. They are looked up by token (an inverted
-index), once per distinct combination of tokens, not once per URL.
+and confidence judge the remaining URLs. They are looked up by their rarest token (an
+inverted index), once per distinct combination of tokens, not once per URL.
+
+Words of a common path always occur together, and each choice of them would be a
+combination of its own. So tokens found in just the same examples are mined as one.
 """
 
 from __future__ import annotations
@@ -87,6 +90,24 @@ def mined_rules(
     )
 
 
+def common_tokens(examples: DataFrame, least_support: float = LEAST_SUPPORT) -> DataFrame:
+    """``(token, item, n)``: tokens that at least this share of ``examples (tokens, verdict)`` has.
+
+    Tokens that occur in just the same examples have the same ``item``, the first of them. ``n``
+    counts examples. There are at most as many rows as an average example has tokens, divided by
+    ``least_support``.
+    """
+    counted = staged(examples.groupBy("tokens", "verdict").agg(F.count("*").alias("n")), "url_examples")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    # Sets of examples are told apart by the sums of two hashes of their members.
+    places = counted.select(
+        F.explode("tokens").alias("token"), "n", F.xxhash64("tokens", "verdict").alias("a"), F.xxhash64("verdict", "tokens").alias("b")
+    )
+    found = places.groupBy("token").agg(F.sum("n").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+    same = found.where(F.col("n") >= least_support * total).groupBy("n", "a", "b").agg(F.collect_list("token").alias("tokens"))
+    return same.select(F.explode("tokens").alias("token"), F.array_min("tokens").alias("item"), "n")
+
+
 def url_verdicts(
     pages: DataFrame,
     rules: Sequence[Rule] = SITE_RULES,
@@ -97,23 +118,38 @@ def url_verdicts(
 
     The longest fitting rule decides and is named in ``rule``. Elsewhere the mined
     combination with the highest confidence decides (then the one with most support, and
-    ``block`` before ``allow``) and is named in ``mined``; URLs without any are allowed. A null URL, or one
+    ``block`` before ``allow``) and is named in ``mined``, where one token stands for all that occur in
+    just the same examples, and any of them will do; URLs without any are allowed. A null URL, or one
     without ``://``, has an empty host and path and is allowed. Repeated rows are each
     judged; other columns are ignored.
     """
     judged = ruled(pages.select("page_id", "url"), rules).drop("url").withColumn("tokens", _tokens())
     examples = judged.where("verdict is not null").select("tokens", "verdict")
+    common = staged(common_tokens(examples, least_support), "common_url_tokens")
+    spare = [r.token for r in common.where("token <> item").select("token").collect()]
+    examples = examples.withColumn("tokens", F.filter("tokens", lambda token: ~token.isin(spare)))
     mined = staged(mined_rules(examples, least_support, least_confidence), "mined_url_rules")
-    index = mined.select(F.col("tokens").alias("needed"), F.col("verdict").alias("found"), "confidence", "support")
-    index = index.withColumn("token", F.explode("needed"))
-    combinations = judged.where("verdict is null").select("tokens").distinct()
+    rule = [F.col("tokens").alias("needed"), F.col("verdict").alias("found"), "confidence", "support"]
+    index = (
+        mined.select(*rule, F.explode("tokens").alias("item"))
+        .join(common.where("token = item").select("item", "n"), "item")
+        .groupBy("needed", "found", "confidence", "support")
+        .agg(F.min_by("item", F.struct("n", "item")).alias("item"))
+    )
+    combinations = (
+        judged.where("verdict is null")
+        .select("tokens")
+        .distinct()
+        .select("tokens", F.explode("tokens").alias("token"))
+        .join(common.select("token", "item"), "token")
+        .groupBy("tokens")
+        .agg(F.collect_set("item").alias("items"))
+    )
     strength = F.struct("confidence", "support", "found", "needed")
     best = (
-        combinations.select("tokens", F.explode("tokens").alias("token"))
-        .join(index, "token")
-        .groupBy("tokens", "needed", "found", "confidence", "support")
-        .agg(F.count("*").alias("present"))
-        .where(F.col("present") == F.size("needed"))
+        combinations.select("tokens", "items", F.explode("items").alias("item"))
+        .join(index, "item")
+        .where(F.size(F.array_except("needed", "items")) == 0)
         .groupBy(F.col("tokens").alias("known"))
         .agg(F.max(strength).alias("best"))
     )

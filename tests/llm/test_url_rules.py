@@ -1,4 +1,7 @@
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 from enrollkit.llm.url_rules import SITE_RULES, mined_rules, url_verdicts
 
@@ -43,6 +46,58 @@ def test_mined_rules_judge_the_rest(spark):
     assert by_id[650].verdict == by_id[651].verdict == "allow" and by_id[650].mined is None
 
 
+def tokens_of(url):
+    host, path, _ = expected(url)
+    marked = (("host ", host), ("path ", path))
+    return frozenset(mark + w for mark, part in marked for w in re.split("[^a-z0]+", re.sub("[0-9]+", "0", part)) if w)
+
+
+def counted_verdicts(urls, support, confidence):
+    """Verdicts by counting every combination of tokens of every example."""
+    by_rule = {r.host + r.path: r.verdict for r in SITE_RULES}
+    verdicts = [by_rule.get(expected(u)[2]) for u in urls]
+    seen, judged = Counter(), Counter()
+    for url, verdict in zip(urls, verdicts):
+        if verdict:
+            tokens = sorted(tokens_of(url))
+            for size in range(1, len(tokens) + 1):
+                for some in combinations(tokens, size):
+                    seen[some] += 1
+                    judged[some, verdict] += 1
+    n = sum(v is not None for v in verdicts)
+    rules = [(k / seen[s], k, v, set(s)) for (s, v), k in judged.items() if k >= support * n and k >= confidence * seen[s]]
+    rules.sort(key=lambda r: r[:3], reverse=True)
+    return [v or next((r[2] for r in rules if r[3] <= tokens_of(u)), "allow") for u, v in zip(urls, verdicts)]
+
+
+def test_verdicts_equal_a_count_of_all_combinations(spark):
+    for seed in range(3):
+        rng = random.Random(seed)
+        # Made-up URLs; "old" and "shop" always stand together under the rules, but not elsewhere.
+        words = ["news", "old/shop", "a", "b", "fr", "7"]
+        urls = [
+            f"http://{rng.choice(['m.', 'www.', ''])}{rng.choice(['x', 'y'])}.{rng.choice(['net', 'com'])}/"
+            f"{rng.choice(['es', 'fr', 'en'])}/{'/'.join(rng.sample(words, 2))}"
+            for _ in range(150)
+        ]
+        words += ["old", "shop", "new"]
+        urls += [f"http://{rng.choice(['m.', 'net.', ''])}z.org/{rng.choice(['es', 'fr', 'en'])}/{'/'.join(rng.sample(words, rng.randint(0, 3)))}" for _ in range(80)]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        found = {r.page_id: r.verdict for r in url_verdicts(pages, least_support=0.05, least_confidence=0.7).collect()}
+        want = counted_verdicts(urls, 0.05, 0.7)
+        assert [found[i] for i in range(len(urls))] == want
+        assert {"allow", "block"} <= set(want[150:])
+
+
+def test_long_common_path(spark):
+    path = "/".join("word" + chr(97 + i) for i in range(25))
+    urls = [f"http://a.net/es/{path}/{i}" for i in range(50)] + [f"http://a.com/{i}" for i in range(50)]
+    urls += [f"http://a.org/{path}", "http://a.org/wordc", "http://a.org/other"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_verdicts(pages).collect()}
+    assert [found[i] for i in (100, 101, 102)] == ["block", "block", "allow"]
+
+
 def test_confidence_and_support_of_mined_rules(spark):
     rows = [(["a", "b"], "block")] * 8 + [(["a"], "allow")] * 4 + [(["b"], "allow")] * 1
     rules = mined_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.3, 0.6)
