@@ -12,6 +12,7 @@ from enrollkit.operators import (
     open_data,
     regions,
     seats,
+    sequences,
     sessions,
     students,
     tariffs,
@@ -132,3 +133,8 @@ def term_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far off the forecast would have been for the latest term, beside repeating the term before."""
     return forecast.forecast_errors(_taken(spark, data_dir))
+
+
+def workshop_sequences(spark: SparkSession, data_dir: str, least_share: float = 0.01) -> DataFrame:
+    """The orders in which many students take workshops over the terms."""
+    return sequences.workshop_sequences(_taken(spark, data_dir), least_share)
