@@ -22,6 +22,7 @@ from enrollkit.functions.text import (
     MALE_LABELS,
     STORED_SEX_LABELS,
     compact_text,
+    has_text,
     initial_capital,
     standard_text,
 )
@@ -43,6 +44,7 @@ __all__ = [
     "exact_mean",
     "exact_sum",
     "half_up_mean",
+    "has_text",
     "initial_capital",
     "round_half_up",
     "standard_text",
