@@ -88,6 +88,17 @@ def test_codes_one_error_apart(spark):
     assert found == {(a, b) for a in codes for b in codes if a < b and near(a, b)}
 
 
+def test_codes_close_together_meet_once(spark):
+    codes = spark.range(1000).selectExpr("lpad(id, 3, '0') AS student_id", "id AS number")
+    pairs = similar_codes(codes)
+    # Nothing is left to sort out after the pairs are found.
+    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    found = [tuple(r) for r in pairs.collect()]
+    # 27 codes with another digit for each code, and two places to swap.
+    assert len(found) == len(set(found)) == 1000 * 27 // 2 + 2 * 450
+    assert all((int(a), int(b)) == (number_a, number_b) for a, b, number_a, number_b in found)
+
+
 def test_planted_codes_are_found(spark, data_root):
     """Half the lines of some students get a mistyped code, made up for this test."""
     data_dir = f"{data_root}/sf0.01"
