@@ -9,11 +9,13 @@ from pyspark.sql.window import Window
 from enrollkit import schema as S
 from enrollkit.functions import compact_date
 from enrollkit.operators import duck
-from enrollkit.sinks import checkpointed
+from enrollkit.sinks import checkpointed, partitions_for
 from enrollkit.sources.delimited import CSV_SCAN_SQL
 
 #: The fields by which lines are compared; every extract has its own cutoff date.
 COMPARED = tuple(c for c in S.EXTRACT_FIELDS if c != "cutoff_date")
+#: Lines compared in one task, which sorts them with all their fields.
+LINES_PER_TASK = 250_000
 _ENROLLMENT = ("student_id", "workshop", "period")
 
 
@@ -54,20 +56,26 @@ def enrollment_changes(raw: DataFrame, parsed: DataFrame, files: DataFrame) -> D
         F.struct(F.col("extract_id"), F.lit(1).alias("copies")),
         F.struct(F.col("next_extract_id").alias("extract_id"), F.lit(-1).alias("copies")),
     )
+    # Lines without a student, workshop or term change nothing, so they need not meet in one task.
+    whole = F.lit(True)
+    for c in _ENROLLMENT:
+        whole = whole & F.col(c).isNotNull()
+    enrollment = ("extract_id", *_ENROLLMENT, "apart")
+    parts = max(
+        raw.sparkSession.sparkContext.defaultParallelism,
+        partitions_for(raw, LINES_PER_TASK) + partitions_for(parsed, LINES_PER_TASK),
+    )
     changes = (
         lines.join(sequence.select("extract_id", "next_extract_id"), "extract_id")
-        .select(F.inline(counted), *COMPARED)
+        .select(F.inline(counted), *COMPARED, F.when(~whole, F.xxhash64(*COMPARED)).alias("apart"))
         .where("extract_id IS NOT NULL")
-        .groupBy("extract_id", *COMPARED)
+        # Dealt out once, both for equal lines and for all lines of an enrollment.
+        .repartition(parts, *enrollment)
+        .groupBy("extract_id", *COMPARED, "apart")
         .agg(F.sum("copies").alias("copies"))
         .where("copies <> 0")
     )
-    # Lines without a student, workshop or term change nothing, so they need not meet in one task.
-    whole = F.lit(True)
-    for c in _ENROLLMENT:
-        whole = whole & F.col(c).isNotNull()
-    apart = F.when(~whole, F.xxhash64(*COMPARED))
-    enrollment = Window.partitionBy("extract_id", *_ENROLLMENT, apart)
+    enrollment = Window.partitionBy(*enrollment)
     both = whole & (F.min("copies").over(enrollment) < 0) & (F.max("copies").over(enrollment) > 0)
     change = F.when(both, "changed").when(F.col("copies") > 0, "added").otherwise("dropped")
     return (

@@ -90,3 +90,10 @@ def test_changes_lead_from_one_extract_to_the_next(spark, small_dir):
         before = Counter(held.get(previous[extract], {}))
         before.update(diff)
         assert +before == held[extract] and min(before.values()) >= 0
+
+
+def test_lines_are_dealt_out_once_to_be_compared(spark, small_dir):
+    found = registers.enrollment_changes(spark, small_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # By line to drop copies, then by enrollment.
+    assert plan.count("Exchange hashpartitioning") == 2
