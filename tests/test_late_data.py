@@ -72,6 +72,13 @@ def test_lines_that_arrive_later_are_landed(spark, small_dir, scratch_dir):
     assert _rows(landed.select(keys)) == _rows(raw.join(files, "extract_id", "left_semi").select(keys).distinct())
 
 
+def test_landing_tasks_hold_a_bounded_number_of_lines(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_TASK", 100)
+    landed = landing.land_extracts(spark, small_dir, scratch_dir)
+    lines = landed.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert lines[0] < 300 and lines[1] == landed.select("extract_id", "line_no").distinct().count()
+
+
 def test_marts_and_quarantine_replace_their_own_table(spark, small_dir):
     for job in (reports.mart_pricing, reports.mart_temporal, store.quarantined_rows):
         first = _rows(job(spark, small_dir))
