@@ -8,14 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from enrollkit.session import fresh_dir
+from enrollkit.sinks import staged
 
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table in the shared folder and read it back."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["free_names", "staged"]
 
 
 def free_names(df: DataFrame, *names: str) -> list[str]:

@@ -2,49 +2,55 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from enrollkit import schema as S
-from enrollkit.functions import standard_text
+from enrollkit.functions import has_text, standard_text
 from enrollkit.operators.sessions import SESSION_KEY, booked_hours, session_texts
-from enrollkit.sinks import checkpointed
+from enrollkit.sinks import spread, staged
 
 _ARRIVAL = ("loaded_at", *S.LINE_KEY)
 
 
-def place_requests(raw: DataFrame, capacity: DataFrame) -> DataFrame:
-    """One row per student and session of known capacity, with its first line as ``arrival``.
+def offered_sessions(capacity: DataFrame) -> DataFrame:
+    """One row per session with valid hours, numbered as ``session``, with all its places."""
+    places = capacity.select(*session_texts(), F.col("capacity").cast("bigint").alias("capacity"))
+    places = booked_hours(places.groupBy(*SESSION_KEY).agg(F.sum("capacity").alias("capacity")))
+    return staged(places.withColumn("session", F.monotonically_increasing_id()), "sessions")
+
+
+def place_requests(raw: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per student and session on offer, with its first line as ``arrival``.
 
     Case and spacing never matter, and repeated enrollments are one request. Lines with a missing
-    part or hours that are not ``HH:MM-HH:MM`` ask for nothing.
+    part ask for nothing.
     """
-    places = capacity.select(*session_texts(), F.col("capacity").cast("bigint").alias("capacity"))
-    requests = (
-        raw.select(*_ARRIVAL, "student_id", *SESSION_KEY)
-        .groupBy("student_id", *SESSION_KEY)
-        .agg(F.min(F.struct(*_ARRIVAL)).alias("arrival"))
-        .select("arrival", standard_text("student_id").alias("student_id"), *session_texts())
-        .where(" AND ".join(f"{c} <> ''" for c in ("student_id", *SESSION_KEY)))
-        .groupBy("student_id", *SESSION_KEY)
-        .agg(F.min("arrival").alias("arrival"))
+    complete = reduce(lambda x, y: x & y, [has_text(c) for c in ("student_id", *SESSION_KEY)])
+    asked = (
+        raw.where(complete)
+        .select(F.struct(*_ARRIVAL).alias("arrival"), standard_text("student_id").alias("student_id"), *session_texts())
+        .join(sessions.select("session", *SESSION_KEY), list(SESSION_KEY))
+        .select("student_id", "session", "arrival")
     )
-    return booked_hours(requests).join(places.groupBy(*SESSION_KEY).agg(F.sum("capacity").alias("capacity")), list(SESSION_KEY))
+    asked = spread(asked, raw.count(), "student_id", "session")
+    return asked.groupBy("student_id", "session").agg(F.min("arrival").alias("arrival"))
 
 
-def _earlier_overlaps(requests: DataFrame) -> DataFrame:
+def _earlier_overlaps(requests: DataFrame, sessions: DataFrame, rows: int) -> DataFrame:
     """``(arrival, earlier)`` of requests by one student for the same hours."""
+    hours = sessions.select("session", "period", "days", "starts", "ends")
+    timed = spread(requests.join(hours, "session").drop("session"), rows, "student_id", "period")
     a, b = (
-        requests.select(
-            "student_id", "period", F.explode("days").alias("day"), F.col("arrival").alias(f"arrival_{x}"),
-            F.col("starts").alias(f"starts_{x}"), F.col("ends").alias(f"ends_{x}"),
-        )
+        timed.select("student_id", "period", *[F.col(c).alias(f"{c}_{x}") for c in ("arrival", "days", "starts", "ends")])
         for x in "ab"
     )
-    same_hours = "arrival_b < arrival_a AND starts_a < ends_b AND starts_b < ends_a"
-    pairs = a.join(b, ["student_id", "period", "day"]).where(same_hours)
-    return pairs.select(F.col("arrival_a").alias("arrival"), F.col("arrival_b").alias("earlier")).distinct()
+    same_hours = "arrival_b < arrival_a AND starts_a < ends_b AND starts_b < ends_a AND arrays_overlap(days_a, days_b)"
+    pairs = a.join(b, ["student_id", "period"]).where(same_hours)
+    return pairs.select(F.col("arrival_a").alias("arrival"), F.col("arrival_b").alias("earlier"))
 
 
 def seat_assignment(raw: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -56,41 +62,65 @@ def seat_assignment(raw: DataFrame, capacity: DataFrame) -> DataFrame:
 
     Requests are not served one by one. In each round all those are decided that come out the same
     whatever happens to the earlier ones still open: there is a place even if all of these get one, or
-    none even if they don't. The earliest open request is always among them, so this ends.
+    none even if they don't. The earliest open request is always among them, so this ends. A round
+    reads only the requests that are still open, and the overlaps between them.
     """
-    requests = checkpointed(place_requests(raw, capacity))
-    overlaps = checkpointed(_earlier_overlaps(requests))
-    earlier = Window.partitionBy(*SESSION_KEY).orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.coalesce(F.count_if("seated").over(earlier), F.lit(0))
-    still_open = F.coalesce(F.count_if(F.col("seated").isNull()).over(earlier), F.lit(0))
-
-    def with_overlaps(state: DataFrame) -> DataFrame:
-        """``elsewhere``: whether the student sits elsewhere at that time, NULL while that is open."""
-        before = overlaps.join(state.select(F.col("arrival").alias("earlier"), "seated"), "earlier")
-        found = before.groupBy("arrival").agg(
-            F.when(F.count_if("seated") > 0, True).when(F.count_if(F.col("seated").isNull()) == 0, False).alias("elsewhere"),
-            F.lit(True).alias("overlapping"),
-        )
+    sessions = offered_sessions(capacity)
+    requests = staged(place_requests(raw, sessions), "requests")
+    rows = requests.count()
+    overlaps = staged(_earlier_overlaps(requests, sessions, rows), "overlaps")
+
+    in_session = Window.partitionBy("session").orderBy("arrival")
+    earlier = in_session.rowsBetween(Window.unboundedPreceding, -1)
+    # Whether the student sits elsewhere at that time, NULL while that is open.
+    elsewhere = F.when(F.count_if("earlier_seated") > 0, True).when(F.count_if(F.col("earlier_seated").isNull()) == 0, False)
+    seated = (
+        F.when(F.col("elsewhere") | (F.col("taken") >= F.col("capacity")), False)
+        .when(~F.col("elsewhere") & (F.col("taken") + F.col("ahead") < F.col("capacity")), True)
+    )
+
+    def with_elsewhere(state: DataFrame, pairs: DataFrame) -> DataFrame:
+        found = pairs.groupBy("arrival").agg(F.struct(elsewhere.alias("value")).alias("found"))
         # Without an earlier request for these hours there is nothing to wait for.
-        elsewhere = F.when(F.col("overlapping"), F.col("elsewhere")).otherwise(False)
-        return state.join(found, "arrival", "left").withColumn("elsewhere", elsewhere).drop("overlapping")
-
-    state = requests.select("arrival", *SESSION_KEY, "capacity", F.lit(None).cast("boolean").alias("seated"))
-    while True:
-        decided = (
-            F.when(F.col("seated").isNotNull(), F.col("seated"))
-            .when(F.col("elsewhere") | (F.col("taken") >= F.col("capacity")), False)
-            .when(~F.col("elsewhere") & (F.col("taken") + F.col("open") < F.col("capacity")), True)
+        value = F.when(F.col("found").isNull(), False).otherwise(F.col("found.value"))
+        return spread(state, rows, "arrival").join(found, "arrival", "left").withColumn("elsewhere", value)
+
+    pairs = overlaps.withColumn("earlier_seated", F.lit(None).cast("boolean"))
+    state = requests.join(sessions.select("session", "capacity"), "session").withColumn("taken", F.lit(0).cast("bigint"))
+    rounds = []
+    while rows or not rounds:
+        state = (
+            spread(with_elsewhere(state, pairs), rows, "session")
+            .withColumn("ahead", F.row_number().over(in_session) - 1)
+            .withColumn("seated", seated)
+            .withColumn("taken", F.col("taken") + F.coalesce(F.count_if("seated").over(earlier), F.lit(0)))
         )
-        state = with_overlaps(state.withColumn("taken", taken).withColumn("open", still_open))
-        state = checkpointed(state.withColumn("seated", decided).drop("taken", "open", "elsewhere"))
-        if state.where("seated IS NULL").isEmpty():
-            break
-    status = F.when(F.col("seated"), "seated").when(F.col("elsewhere"), "clash").otherwise("waiting")
-    waiting = Window.partitionBy(*SESSION_KEY, "status").orderBy("arrival")
-    placed = with_overlaps(state).select("arrival", status.alias("status"))
+        state = staged(state.select("arrival", "student_id", "session", "capacity", "taken", "seated"), "places")
+        decided = state.where("seated IS NOT NULL").select("arrival", "student_id", "session", "seated")
+        rounds.append(decided)
+        state = state.where("seated IS NULL").drop("seated")
+        rows = state.count()
+        # Only overlaps of open requests matter, and of these not those with a request that got no place.
+        pairs = staged(
+            pairs.join(state.select("arrival"), "arrival", "left_semi")
+            .join(decided.select(F.col("arrival").alias("earlier"), F.col("seated").alias("now")), "earlier", "left")
+            .select("arrival", "earlier", F.coalesce("earlier_seated", "now").alias("earlier_seated"))
+            .where("earlier_seated OR earlier_seated IS NULL"),
+            "open_overlaps",
+        )
+
+    placed = reduce(DataFrame.union, rounds)
+    seats = placed.where("seated").select("arrival", "student_id", "session", F.lit("seated").alias("status"))
+    clashes = overlaps.join(seats.select(F.col("arrival").alias("earlier")), "earlier", "left_semi").select("arrival").distinct()
+    refused = placed.where("NOT seated").join(clashes.withColumn("clash", F.lit(True)), "arrival", "left")
+    refused = refused.withColumn("status", F.when(F.col("clash"), "clash").otherwise("waiting"))
+    waiting = F.row_number().over(Window.partitionBy("session", "status").orderBy("arrival"))
+    refused = spread(refused, requests.count(), "session").withColumn(
+        "waiting_place", F.when(F.col("status") == "waiting", waiting).cast("bigint")
+    )
     return (
-        requests.join(placed, "arrival")
-        .withColumn("waiting_place", F.when(F.col("status") == "waiting", F.row_number().over(waiting)).cast("bigint"))
+        seats.withColumn("waiting_place", F.lit(None).cast("bigint"))
+        .unionByName(refused.drop("seated", "clash"))
+        .join(sessions, "session")
         .select("student_id", *SESSION_KEY, F.col("arrival.loaded_at").alias("arrived_at"), "status", "waiting_place")
     )

@@ -12,6 +12,8 @@ from enrollkit.sinks.writers import (
     publish_tables,
     replace_partitions,
     run_concurrently,
+    spread,
+    staged,
 )
 
 __all__ = [
@@ -26,4 +28,6 @@ __all__ = [
     "publish_tables",
     "replace_partitions",
     "run_concurrently",
+    "spread",
+    "staged",
 ]

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from enrollkit.operators import seats
 from enrollkit.operators.seats import seat_assignment
 from enrollkit.operators.sessions import TIME_SLOT
 from enrollkit.plans import registers
@@ -85,3 +86,30 @@ def test_crowded_sessions(spark, seed):
     assert result == served_in_order(lines.collect(), offers.collect())
     assert {r[1] for r in result.values()} == {"seated", "waiting", "clash"}
     assert seat_assignment(lines.where("false"), offers).count() == 0
+
+
+def test_rounds_hold_only_open_requests(spark, monkeypatch):
+    import datetime as dt
+
+    # Student i asks for session i after session i - 1, so each answer waits for the one before.
+    rows = [
+        {"student_id": f"s{s}", "venue": f"V{v}", "period": "t", "weekdays": "LUN", "time_slot": "09:00-10:00",
+         "loaded_at": dt.datetime(2024, 1, 1, 0, 2 * s + (v == s))}
+        for s in range(1, 5) for v in (s - 1, s)
+    ]
+    rows.append({**rows[0], "student_id": "s0", "loaded_at": dt.datetime(2023, 1, 1)})
+    lines = landed_lines(spark, rows)
+    offers = [(v, f"V{v}", "LUN", "09:00-10:00", "T", 1) for v in range(5)]
+    offers = spark.createDataFrame(offers, "slot_id long, venue string, weekdays string, time_slot string, period string, capacity int")
+    sizes = []
+
+    def counted(df, name, staged=seats.staged):
+        out = staged(df, name)
+        if name == "places":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(seats, "staged", counted)
+    assert found(seat_assignment(lines, offers)) == served_in_order(lines.collect(), offers.collect())
+    assert sizes[0] == 9 and len(sizes) > 2
+    assert all(later < before for before, later in zip(sizes, sizes[1:]))
