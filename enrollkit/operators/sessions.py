@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from enrollkit import schema as S
 from enrollkit.functions import compact_text, standard_text
 from enrollkit.operators import duck
+from enrollkit.sinks import spread
 
 SESSION_KEY = ("venue", "period", "weekdays", "time_slot")
 # HH:MM-HH:MM, from 00:00 to 23:59.
@@ -29,29 +30,29 @@ def venue_slot_occupancy(raw: DataFrame, capacity: DataFrame) -> DataFrame:
     are 0, without known places ``capacity`` is NULL. ``occupancy`` is above 1 when
     overbooked, and NULL when there are no places to compare with.
 
-    Both tables are stacked and grouped once, so NULL keys meet without a join.
+    Students are counted session by session first, then both tables are stacked and grouped
+    once, so NULL keys meet without a join.
     """
-    lines = raw.select(*S.LINE_KEY, *SESSION_KEY, "student_id").dropDuplicates(list(S.LINE_KEY))
-    taken = lines.select(
-        *session_texts(),
-        F.lit(1).alias("line"),
-        standard_text("student_id").alias("student_id"),
-        F.lit(None).cast("bigint").alias("places"),
+    rows = raw.count()
+    lines = spread(raw.select(*S.LINE_KEY, *SESSION_KEY, "student_id"), rows, *S.LINE_KEY)
+    lines = lines.dropDuplicates(list(S.LINE_KEY)).select(*session_texts(), standard_text("student_id").alias("student_id"))
+    by_student = spread(lines, rows, *SESSION_KEY, "student_id").groupBy(*SESSION_KEY, "student_id")
+    taken = by_student.agg(F.count(F.lit(1)).alias("enrollments")).select(
+        *SESSION_KEY,
+        "enrollments",
+        F.col("student_id").isNotNull().cast("bigint").alias("students"),
+        F.lit(None).cast("bigint").alias("capacity"),
     )
     offered = capacity.select(
         *session_texts(),
-        F.lit(None).cast("int").alias("line"),
-        F.lit(None).cast("string").alias("student_id"),
-        F.col("capacity").cast("bigint").alias("places"),
+        F.lit(0).cast("bigint").alias("enrollments"),
+        F.lit(0).cast("bigint").alias("students"),
+        F.col("capacity").cast("bigint").alias("capacity"),
     )
     return (
         taken.unionByName(offered)
         .groupBy(*SESSION_KEY)
-        .agg(
-            F.count("line").alias("enrollments"),
-            F.count_distinct("student_id").alias("students"),
-            F.sum("places").alias("capacity"),
-        )
+        .agg(*[F.sum(c).alias(c) for c in ("enrollments", "students", "capacity")])
         .withColumn("occupancy", F.when(F.col("capacity") > 0, F.col("students") / F.col("capacity")))
     )
 
