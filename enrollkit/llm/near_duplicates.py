@@ -12,11 +12,14 @@ threshold are confirmed on their full sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrollkit.llm.components import connected_components
@@ -33,6 +36,10 @@ SCALE, RATE, LARGEST = 1.001, 20.0, 65535
 #: Candidates whose estimated similarity is lower than the threshold by more than this
 #: are dropped unconfirmed: over five standard deviations of an estimate from 128 registers.
 ESTIMATE_MARGIN = 0.2
+#: Bands of at most this many members are compared pair by pair, larger ones by how members differ from the hub.
+PAIRWISE_MEMBERS = 16
+#: Ratio of successive classes of numbers of differences.
+CLASS_RATIO = 1.5
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, BANDS * BAND_REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -168,6 +175,118 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(_confirm(percent), "a long, b long")
 
 
+def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text_a"):
+            sizes, hub_sizes, differences, hub_text = [], [], [], None
+            for text_b, x in zip(part.column("text_b").to_pylist(), shingle_sets(part.column("text_a"))):
+                if text_b != hub_text:
+                    hub_text, hub = text_b, next(shingle_sets(pa.array([text_b], pa.string())))
+                sizes.append(len(x))
+                hub_sizes.append(len(hub))
+                differences.append(np.setxor1d(x, hub, assume_unique=True).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("a"),
+                    part.column("b"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(hub_sizes, pa.int64()),
+                    pa.array(differences, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "hub", "n", "n_hub", "differences"],
+            )
+
+
+def _across_large_groups(members: DataFrame, texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links with hubs, and all other pairs that may link two components, among ``members (hub, doc_id, component)``.
+
+    Let D(x) be the shingles that only one of x and the hub has. Sets x and y are linked when they
+    differ in at most g * (|x| + |y|) shingles, so D(x) and D(y) must share at least
+    (|D(x)| + |D(y)| - g * (|x| + |y|)) / 2. That is above 0 unless both are linked with the hub.
+    With the shingles of every D in one order, rarest first, such a pair meets in the first few of
+    both. How few depends on the size of the other D, so each D is looked up once per class of sizes.
+    """
+    g = (100 - percent) / (100 + percent)
+    pairs = members.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    apart = staged(
+        pairs.mapInArrow(_differ, "doc_id long, hub long, n long, n_hub long, differences array<long>")
+        .withColumn("d", F.size("differences"))
+        .withColumn("near", F.col("d") * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("n_hub"))),
+        "differences",
+    )
+    links = apart.where("near").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+
+    # Only shingles found in several components can link them. The others come first in the order.
+    same = Window.partitionBy("hub", "shingle")
+    ordered = (
+        apart.join(members, ["hub", "doc_id"])
+        .select("hub", "doc_id", "component", F.explode("differences").alias("shingle"))
+        .select(
+            "hub",
+            "doc_id",
+            "shingle",
+            F.count("*").over(same).alias("n_docs"),
+            (F.min("component").over(same) < F.max("component").over(same)).alias("across"),
+        )
+        .where("across")
+        .groupBy("hub", "doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("n_docs", "shingle"))).alias("shared"))
+    )
+    main = members.groupBy("hub", "component").count().groupBy("hub").agg(F.max_by("component", "count").alias("main"))
+
+    def size_class(size):
+        return F.floor(F.log(F.greatest(size, F.lit(1.0))) / math.log(CLASS_RATIO)).cast("int")
+
+    # Sizes of D that a linked set can have, then what it shares at least with a D of each class.
+    largest = F.col("n") * 100 / percent
+    looked_up = (
+        apart.drop("differences")
+        .join(ordered, ["hub", "doc_id"])
+        .join(members, ["hub", "doc_id"])
+        .join(main, "hub")
+        .withColumn("class", size_class(F.col("d")))
+        .withColumn(
+            "other",
+            F.explode(
+                F.sequence(
+                    size_class(F.col("d") - g * (F.col("n") + largest)),
+                    size_class(F.col("d") + g * (F.col("n") + largest)),
+                )
+            ),
+        )
+        .withColumn("least", F.pow(F.lit(CLASS_RATIO), F.col("other")) - 1e-6)
+        .withColumn("most", F.least(largest, F.col("n_hub") + F.col("least") * CLASS_RATIO + 1))
+        .withColumn("first", F.floor(F.col("d") - (F.col("d") + F.col("least") - g * (F.col("n") + F.col("most"))) / 2 + 1))
+        .withColumn("own", F.col("d") - F.size("shared"))
+        .where("first > own")
+        .select(
+            "hub", "doc_id", "component", "main", "n", "d", "near", "class", "other", "own",
+            F.posexplode(F.slice("shared", 1, (F.col("first") - F.col("own")).cast("int"))).alias("at", "entry"),
+        )
+        .select(
+            "hub", "doc_id", "component", "main", "n", "d", "near", "class", "other",
+            F.col("entry.shingle").alias("shingle"),
+            (F.col("d") - F.col("own") - F.col("at")).alias("left"),
+        )
+    )
+    looked_up = staged(looked_up, "differences")
+    x, y = looked_up.where("component != main").alias("x"), looked_up.alias("y")
+    meet = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("hub", "shingle")]
+    meet += [F.col("x.class") == F.col("y.other"), F.col("x.other") == F.col("y.class")]
+    needed = (F.col("x.d") + F.col("y.d") - g * (F.col("x.n") + F.col("y.n"))) / 2 - 1e-6
+    meet += [
+        F.col("x.component") != F.col("y.component"),
+        ~(F.col("x.near") & F.col("y.near")),
+        F.least("x.left", "y.left") >= needed,
+    ]
+    across = x.join(y, reduce(and_, meet)).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
+    )
+    return links, across
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` per row of ``documents (doc_id, text)``.
 
@@ -177,9 +296,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     with A-Z lower-cased; a text of under five words is one shingle.
 
     Equal sets are one node of the graph. Inside a band, members are first compared with
-    one hub only, which joins a large group of copies at linear cost; afterwards every
-    pair of the band that is still in different components is examined, so no link that
-    matters to the components is left out.
+    one hub only, which joins a large group of copies at linear cost. Where a band still has
+    several components, a small one is compared pair by pair. In a large one those pairs are
+    compared that differ from the hub in enough of the same shingles, as all linked ones do, so
+    no link that matters to the components is left out.
 
     Null or wordless text has an empty set and is linked with nothing. Rows with the same
     ``doc_id`` count as one document. A row without ``doc_id`` is kept, without a component.
@@ -215,18 +335,26 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     found = staged(connected_components(links), "components")
 
     placed = in_band.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "band", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    mixed = (
+        placed.groupBy("band")
+        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"))
+        .where("x < y")
     )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = staged(placed.join(mixed.select("band"), "band", "left_semi"), "mixed_bands")
+    placed = staged(placed.join(mixed.select("band", "members"), "band"), "mixed_bands")
+    large = placed.where(F.col("members") > PAIRWISE_MEMBERS).where("doc_id != hub")
+    hub_links, across_large = _across_large_groups(
+        large.select("hub", "doc_id", "component").distinct(), texts, percent
+    )
+    small = placed.where(F.col("members") <= PAIRWISE_MEMBERS)
     left, right = (
-        placed.select("band", F.col("doc_id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"
+        small.select("band", F.col("doc_id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"
     )
-    across = left.join(right, "band").where("component_a < component_b").select("a", "b").distinct()
+    across = left.join(right, "band").where("component_a < component_b").select("a", "b")
+    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(across_large).distinct()
     more = _confirmed(_likely(across, nodes, threshold).select("a", "b"), texts, percent)
-    found = connected_components(
-        links.union(staged(more, "near_links"))
-    )
+    found = connected_components(links.union(hub_links).union(staged(more, "near_links")))
 
     groups = members.distinct().join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("found_id")

@@ -1,10 +1,12 @@
+import random
 import re
 
 import pytest
 
+from enrollkit.llm import near_duplicates
 from enrollkit.llm.near_duplicates import near_duplicate_groups
 from enrollkit.sources.tables import read_table
-from tests.llm.texts import assorted, documents_of
+from tests.llm.texts import assorted, documents_of, edited, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 A_TO_Z = {c: c + 32 for c in range(65, 91)}
@@ -59,3 +61,20 @@ def test_odd_rows(spark):
     out = sorted(map(tuple, near_duplicate_groups(df).collect()), key=str)
     assert out == [(1, 0, 1, True), (2, 0, 2, True), (3, 2, 3, True), (3, 2, 3, True), (None, 2, None, True)]
     assert near_duplicate_groups(df.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("hub_share", [0.0, 0.08])
+def test_a_large_loose_group_is_not_compared_pair_by_pair(spark, monkeypatch, hub_share):
+    rng = random.Random(5)
+    text = prose(rng, 150)
+    texts = [edited(rng, text, hub_share)] + [edited(rng, text, rng.choice([0.01, 0.02, 0.04, 0.06])) for _ in range(400)]
+    compared = []
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return likely(pairs, *args)
+
+    likely = near_duplicates._likely
+    monkeypatch.setattr(near_duplicates, "_likely", counted)
+    assert found(near_duplicate_groups(documents_of(spark, texts))) == expected(dict(enumerate(texts)))
+    assert sum(compared) < 40 * len(texts)
