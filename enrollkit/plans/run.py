@@ -53,10 +53,33 @@ RUN_REPORTS = {
 }
 
 
+# Lines, and bytes of shuffled data, that one task of a report groups, and bytes of a file that it reads.
+LINES_PER_TASK = 500_000
+BYTES_PER_TASK = "16m"
+BYTES_PER_READ = "32m"
+
+
+def grouping_session(spark: SparkSession, lines: int) -> SparkSession:
+    """A session set up like ``spark`` that groups in more tasks the more ``lines`` there are.
+
+    What one task holds in memory, such as the students counted per workshop, then stays the same
+    as the table grows.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + lines // LINES_PER_TASK)
+    session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", BYTES_PER_TASK)
+    session.conf.set("spark.sql.files.maxPartitionBytes", BYTES_PER_READ)
+    return session
+
+
 def workshop_analysis_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run everything once; return ``step, name, path, rows`` of every table written."""
     base = target or fresh_dir(spark, "analysis_run")
-    raw = enrollment_raw(spark, data_dir)
+    raw = enrollment_raw(grouping_session(spark, enrollment_raw(spark, data_dir).count()), data_dir)
     done = run_concurrently({
         "land": lambda: land_extracts(spark, data_dir, f"{base}/landing"),
         "reports": lambda: publish_tables(

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from enrollkit.operators.marts import MARTS
 from enrollkit.plans import run
+from enrollkit.session import fresh_dir
 from enrollkit.sinks import latest_published
 from enrollkit.sources.tables import enrollment_raw
 from tests.compare import normalise
@@ -31,3 +32,13 @@ def test_workshop_analysis_run(spark, small_dir, scratch_dir):
         assert _rows(spark.read.parquet(f"{mart_dir}/{name}")) == _rows(build(raw))
     landed_rows = steps["land_extracts"]["land_extracts"][1]
     assert landed_rows == raw.dropDuplicates(["extract_id", "line_no"]).count()
+
+
+def test_reports_group_in_more_tasks_as_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(run, "LINES_PER_TASK", 100)
+    few, many = (run.grouping_session(spark, lines) for lines in (100, 5_000))
+    own = spark.conf.get("spark.sql.shuffle.partitions")
+    assert few.conf.get("spark.sql.shuffle.partitions") == own == "8"
+    assert many.conf.get("spark.sql.shuffle.partitions") == "51"
+    assert many.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert fresh_dir(many, "x").rsplit("/", 1)[0] == fresh_dir(spark, "x").rsplit("/", 1)[0]
