@@ -12,7 +12,6 @@ threshold are confirmed on their full sets.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 from functools import reduce
 from operator import and_
@@ -36,10 +35,9 @@ SCALE, RATE, LARGEST = 1.001, 20.0, 65535
 #: Candidates whose estimated similarity is lower than the threshold by more than this
 #: are dropped unconfirmed: over five standard deviations of an estimate from 128 registers.
 ESTIMATE_MARGIN = 0.2
-#: Bands of at most this many members are compared pair by pair, larger ones by how members differ from the hub.
-PAIRWISE_MEMBERS = 16
-#: Ratio of successive classes of numbers of differences.
-CLASS_RATIO = 1.5
+#: Bands are compared pair by pair when they have at most this many members, or at least this many
+#: shingles for each pair; the others by how members differ from the hub.
+PAIRWISE_MEMBERS, PAIR_SHINGLES = 16, 32
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, BANDS * BAND_REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -204,7 +202,7 @@ def _across_large_groups(members: DataFrame, texts: DataFrame, percent: int) ->
     differ in at most g * (|x| + |y|) shingles, so D(x) and D(y) must share at least
     (|D(x)| + |D(y)| - g * (|x| + |y|)) / 2. That is above 0 unless both are linked with the hub.
     With the shingles of every D in one order, rarest first, such a pair meets in the first few of
-    both. How few depends on the size of the other D, so each D is looked up once per class of sizes.
+    both: all but the last of those that x shares at least with any set it may be linked with.
     """
     g = (100 - percent) / (100 + percent)
     pairs = members.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
@@ -236,37 +234,26 @@ def _across_large_groups(members: DataFrame, texts: DataFrame, percent: int) ->
     )
     main = members.groupBy("hub", "component").count().groupBy("hub").agg(F.max_by("component", "count").alias("main"))
 
-    def size_class(size):
-        return F.floor(F.log(F.greatest(size, F.lit(1.0))) / math.log(CLASS_RATIO)).cast("int")
-
-    # Sizes of D that a linked set can have, then what it shares at least with a D of each class.
-    largest = F.col("n") * 100 / percent
+    # D(y) has at least |D(x)| - g * (|x| + |y|) shingles and at least |y| - |hub|. The larger bound is
+    # lowest at this size of y, or at the largest that a linked set can have.
+    size = F.least(F.col("n") * 100 / percent, (F.col("d") + F.col("n_hub") - g * F.col("n")) / (1 + g))
+    least = F.col("d") - g * (F.col("n") + size)
+    # If x is linked with the hub, y is not, and D(y) has more than g * (|y| + |hub|).
+    least = F.when(F.col("near"), F.greatest(least, (F.col("d") + g * (F.col("n_hub") - F.col("n"))) / 2)).otherwise(least)
     looked_up = (
         apart.drop("differences")
         .join(ordered, ["hub", "doc_id"])
         .join(members, ["hub", "doc_id"])
         .join(main, "hub")
-        .withColumn("class", size_class(F.col("d")))
-        .withColumn(
-            "other",
-            F.explode(
-                F.sequence(
-                    size_class(F.col("d") - g * (F.col("n") + largest)),
-                    size_class(F.col("d") + g * (F.col("n") + largest)),
-                )
-            ),
-        )
-        .withColumn("least", F.pow(F.lit(CLASS_RATIO), F.col("other")) - 1e-6)
-        .withColumn("most", F.least(largest, F.col("n_hub") + F.col("least") * CLASS_RATIO + 1))
-        .withColumn("first", F.floor(F.col("d") - (F.col("d") + F.col("least") - g * (F.col("n") + F.col("most"))) / 2 + 1))
         .withColumn("own", F.col("d") - F.size("shared"))
+        .withColumn("first", F.floor(F.col("d") - least + 1 + 1e-6).cast("int"))
         .where("first > own")
         .select(
-            "hub", "doc_id", "component", "main", "n", "d", "near", "class", "other", "own",
-            F.posexplode(F.slice("shared", 1, (F.col("first") - F.col("own")).cast("int"))).alias("at", "entry"),
+            "hub", "doc_id", "component", "main", "n", "d", "near", "own",
+            F.posexplode(F.slice("shared", F.lit(1), F.col("first") - F.col("own"))).alias("at", "entry"),
         )
         .select(
-            "hub", "doc_id", "component", "main", "n", "d", "near", "class", "other",
+            "hub", "doc_id", "component", "main", "n", "d", "near",
             F.col("entry.shingle").alias("shingle"),
             (F.col("d") - F.col("own") - F.col("at")).alias("left"),
         )
@@ -274,7 +261,6 @@ def _across_large_groups(members: DataFrame, texts: DataFrame, percent: int) ->
     looked_up = staged(looked_up, "differences")
     x, y = looked_up.where("component != main").alias("x"), looked_up.alias("y")
     meet = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("hub", "shingle")]
-    meet += [F.col("x.class") == F.col("y.other"), F.col("x.other") == F.col("y.class")]
     needed = (F.col("x.d") + F.col("y.d") - g * (F.col("x.n") + F.col("y.n"))) / 2 - 1e-6
     meet += [
         F.col("x.component") != F.col("y.component"),
@@ -297,9 +283,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     Equal sets are one node of the graph. Inside a band, members are first compared with
     one hub only, which joins a large group of copies at linear cost. Where a band still has
-    several components, a small one is compared pair by pair. In a large one those pairs are
-    compared that differ from the hub in enough of the same shingles, as all linked ones do, so
-    no link that matters to the components is left out.
+    several components, documents of different ones are compared pair by pair as long as these
+    pairs are few beside the shingles. Otherwise those pairs are compared that differ from the
+    hub in enough of the same shingles, as all linked ones do, so no link that matters to the
+    components is left out.
 
     Null or wordless text has an empty set and is linked with nothing. Rows with the same
     ``doc_id`` count as one document. A row without ``doc_id`` is kept, without a component.
@@ -313,8 +300,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     nodes = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     nodes = staged(nodes.dropDuplicates(["doc_id"]), "nodes")
 
-    in_band = nodes.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-        F.xxhash64("band", "value").alias("band"), "doc_id"
+    in_band = nodes.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("band"), "doc_id", "n_shingles"
     )
     shared = (
         in_band.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
@@ -335,24 +322,35 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     found = staged(connected_components(links), "components")
 
     placed = in_band.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "band", "hub", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = (
-        placed.groupBy("band")
-        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"))
-        .where("x < y")
-    )
-    placed = staged(placed.join(mixed.select("band", "members"), "band"), "mixed_bands")
-    large = placed.where(F.col("members") > PAIRWISE_MEMBERS).where("doc_id != hub")
-    hub_links, across_large = _across_large_groups(
-        large.select("hub", "doc_id", "component").distinct(), texts, percent
+        placed.groupBy("band", "component")
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("band")
+        .agg(
+            F.max_by("component", "n").alias("main"),
+            F.sum("n").alias("members"),
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
+            F.sum("shingles").alias("shingles"),
+        )
+        .where("pairs > 0")
+        .select(
+            "band",
+            "main",
+            ((F.col("members") <= PAIRWISE_MEMBERS) | (F.col("pairs") * PAIR_SHINGLES <= F.col("shingles"))).alias("few"),
+        )
     )
-    small = placed.where(F.col("members") <= PAIRWISE_MEMBERS)
-    left, right = (
-        small.select("band", F.col("doc_id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"
+    placed = staged(placed.drop("n_shingles").join(mixed, "band"), "mixed_bands")
+    hub_links, across_many = _across_large_groups(
+        placed.where("not few and doc_id != hub").select("hub", "doc_id", "component").distinct(), texts, percent
     )
-    across = left.join(right, "band").where("component_a < component_b").select("a", "b")
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(across_large).distinct()
+    # One side leaves out the largest component, so that a band is not searched for pairs inside it.
+    x, y = placed.where("few and component != main").alias("x"), placed.where("few").alias("y")
+    across = x.join(
+        y, F.expr("x.band = y.band AND (y.component = x.main OR x.component < y.component AND y.component != x.main)")
+    ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    across = across.union(across_many).distinct()
     more = _confirmed(_likely(across, nodes, threshold).select("a", "b"), texts, percent)
     found = connected_components(links.union(hub_links).union(staged(more, "near_links")))
 

@@ -78,3 +78,19 @@ def test_a_large_loose_group_is_not_compared_pair_by_pair(spark, monkeypatch, hu
     monkeypatch.setattr(near_duplicates, "_likely", counted)
     assert found(near_duplicate_groups(documents_of(spark, texts))) == expected(dict(enumerate(texts)))
     assert sum(compared) < 40 * len(texts)
+
+
+def test_long_documents_of_one_template_are_not_compared_shingle_by_shingle(spark, monkeypatch):
+    rng = random.Random(6)
+    text = prose(rng, 1500)
+    texts = [edited(rng, text, rng.choice([0.02, 0.05, 0.06])) for _ in range(40)]
+    compared = []
+
+    def counted(members, *args):
+        compared.append(members.count())
+        return across(members, *args)
+
+    across = near_duplicates._across_large_groups
+    monkeypatch.setattr(near_duplicates, "_across_large_groups", counted)
+    assert found(near_duplicate_groups(documents_of(spark, texts))) == expected(dict(enumerate(texts)))
+    assert compared == [0]
