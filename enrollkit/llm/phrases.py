@@ -31,6 +31,8 @@ TOP = 2000
 #: The filter of frequent fingerprints has 2 ** 27 bits (16 MB) however many there are. When
 #: it fills up it lets infrequent ones pass too, which costs time but changes no result.
 FILTER_SLOTS = 21
+#: Bytes of text worked through at once. The arrays for its runs take some 20 times as much.
+SLICE_BYTES = 1 << 19
 #: Bits of the second fingerprint, which tells whether runs with equal fingerprints are equal.
 CHECK_BITS = 24
 
@@ -87,7 +89,7 @@ def _counted(frequent):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 runs, docs = Runs(part), part.column("doc").to_numpy()
                 prints, whole = runs.fingerprints(2)
                 pairs = whole if frequent is None else whole & _passes(frequent.value, prints)
@@ -118,7 +120,7 @@ def _texts(wanted, at_pointers: bool):
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 runs, docs = Runs(part), part.column("doc").to_numpy()
                 words, raw = runs.words, runs.words.data.tobytes().translate(_LOWER)
                 langs, ids = part.column("lang"), part.column("doc_id")

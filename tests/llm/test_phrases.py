@@ -1,14 +1,17 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from enrollkit.llm import phrases
 from enrollkit.llm.phrases import collocations
 from enrollkit.sources.tables import read_table
 from tests.llm.test_near_duplicates import A_TO_Z
+from tests.llm.texts import prose
 
 
 def expected(documents, least: int, top: int) -> list:
@@ -88,3 +91,16 @@ def test_odd_tables(spark):
     df = spark.createDataFrame([(None, None, "x y " * 30, 5)], "doc_id long, lang string, text string, n int")
     assert found(collocations(df)) == expected([(None, None, "x y " * 30)], 30, 2000)
     assert collocations(df.where("false")).count() == 0
+
+
+def test_counting_takes_little_more_memory_than_the_texts():
+    rng = random.Random(3)
+    ids, texts = pa.array(range(2000), pa.int64()), pa.array([prose(rng, 400) for _ in range(2000)])
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(["en"] * 2000), texts], ["doc_id", "doc", "lang", "text"])
+    tracemalloc.start()
+    try:
+        for _ in phrases._counted(None)(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 5 * texts.nbytes
+    finally:
+        tracemalloc.stop()
