@@ -99,7 +99,7 @@ def student_identity_links(store: DataFrame, raw: DataFrame) -> DataFrame:
     the agreements there are. Case and spacing of codes never matter and a line landed twice counts once.
     """
     sex = F.when(F.col("sex").isin(*MALE), "M").when(F.col("sex").isin(*FEMALE), "F")
-    lines = student_lines(store, raw).select("student_id", "birth_date", sex.alias("sex"))
+    lines = student_lines(store, raw, "birth_date").select("student_id", "birth_date", sex.alias("sex"))
     counts = checkpointed(lines.groupBy("student_id", *TRAITS).agg(F.count("*").alias("n")))
     students, weight = counts.select("student_id").distinct(), F.lit(0.0)
     for trait in TRAITS:

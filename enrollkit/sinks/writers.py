student_registry: add lines up in small tasks instead of sorting them for distinct counts

Symptom: Building the registry from 17 million rows spilled 2741 MB to disk, and more as the tables grow.
Evidence: Reading tasks sorted all their lines to drop copies, every line was tripled for two distinct counts, and the maps behind the most frequent birth date fell back to sorting. The number of tasks did not grow with the lines.
Fix: Deal lines out by student and workshop, about 150,000 to a task, where copies lie together and each workshop is counted once. Then add up by birth date and by student. The identity links share the step that drops copies and deal lines out by birth date.
Effect: at 1 GB of input CPU 1892 -> 911 s, shuffle 3.50 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 71 -> 22 s, peak JVM execution memory of a task 336 -> 117 MB; at 6 GB of input CPU 8475 -> 3553 s, shuffle 22.85 -> 12.39 GB, spill 3.06 -> 0.00 GB, read 2.02 -> 2.03 GB, longest task 56 -> 42 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1649 -> 874 s, shuffle 3.18 -> 1.75 GB, spill 1.46 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 69 -> 22 s, peak JVM execution memory of a task 336 -> 164 MB.

@@ -44,14 +44,14 @@ def partitions_for(df: DataFrame, rows_per_partition: int = ROWS_PER_FILE) -> in
 ROWS_PER_GROUPING = 1_000_000
 
 
-def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """``df`` dealt out by ``keys``, to more tasks the more ``rows`` it has.
+def spread(df: DataFrame, rows: int, *keys: str, most: int | None = None) -> DataFrame:
+    """``df`` dealt out by ``keys``, to more tasks the more ``rows`` it has: about ``most`` rows each at most.
 
     Grouping by, joining on or ordering within these keys then needs no further shuffle, and
     what one task holds in memory stays the same as tables grow. The number of shuffle
     partitions that a session sets does not grow with them.
     """
-    parts = max(1 + rows // ROWS_PER_GROUPING, df.sparkSession.sparkContext.defaultParallelism)
+    parts = max(1 + rows // (most or ROWS_PER_GROUPING), df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(parts, *keys)
 
 
