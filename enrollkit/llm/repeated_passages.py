op3_substring_dedup: find and shuffle the spans of documents once

Symptom: Cutting repeated passages from 0.51 GB of documents moved 5156 MB through shuffles.
Evidence: The spans of all documents were computed twice and shuffled four times: to count their symbols, to join the counts, to find first copies, and to join those.
Fix: Deal spans out by symbol once and find symbols with several spans, and the first copy of each span, where they meet. Later copies within one batch of documents are settled before the shuffle, so a passage that very many documents share does not fill one task.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1120 -> 893 s, shuffle 6.29 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.71 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 8303 -> 5477 s, shuffle 67.16 -> 46.87 GB, spill 0.00 -> 0.00 GB, read 43.81 -> 28.91 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 0.6 GB of input CPU 588 -> 483 s, shuffle 1.27 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.84 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from enrollkit.llm.staging import staged
 from enrollkit.llm.words import SPACED, mix, run_hashes, slices, word_hashes
@@ -117,7 +118,22 @@ def _long(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
+def later_copies(content: np.ndarray, document: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether the same content also starts at an earlier place, in a lower document or before it in the same one."""
+    order = np.lexsort((first, document, content))
+    new = np.diff(content[order], prepend=~content[order][:1]) != 0
+    earliest = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = (document[order] != document[earliest]) | (first[order] != first[earliest])
+    return later
+
+
 def _find_spans(window: int):
+    """Spans of each batch. One that is a later copy within the batch has no content, and a symbol of its own.
+
+    It needs no comparison, so a passage that very many documents share does not bring them all into one task.
+    """
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -128,8 +144,13 @@ def _find_spans(window: int):
                 row = np.searchsorted(words.bounds, first, side="right") - 1
                 base = words.bounds[row]
                 columns = [(first - base).astype(np.int32), (last - base).astype(np.int32)]
+                document = part.column("doc_id").to_numpy()[row]
+                copied = later_copies(mix(symbols * _PAIR + content), document, first - base)
+                own = mix(document.astype(np.uint64) * _PAIR + (first - base).astype(np.uint64))
+                symbols = _long(np.where(copied, own, symbols))
+                content = pa.array(content.view(np.int64), mask=copied)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), *map(pa.array, columns), _long(symbols), _long(content)],
+                    [pa.array(document), *map(pa.array, columns), symbols, content],
                     ["doc_id", "first", "last", "symbol", "span"],
                 )
 
@@ -167,14 +188,13 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     place = F.struct("doc_id", "first")
     every = documents.mapInArrow(_find_spans(window), _SPAN)
-    shared = every.groupBy("symbol").agg(F.count("*").alias("n"), F.min("span").alias("x"), F.max("span").alias("y"))
-    shared = staged(shared.where("n > 1").select("symbol", (F.col("x") != F.col("y")).alias("varied")), "symbols")
-    every = staged(every.join(shared, "symbol"), "spans")
-
-    wholes = every.groupBy("symbol", "span").agg(F.min(place).alias("copied"), F.any_value("varied").alias("varied"))
-    wholes = staged(wholes, "first_spans")
-    placed = every.drop("varied").join(wholes, ["symbol", "span"])
-    placed = staged(placed.select("doc_id", "first", "last", "symbol", "varied", (place > F.col("copied")).alias("later")), "placed_spans")
+    # Spans are shuffled once: what is known of a symbol, and the first copy of each span, is found where they meet.
+    symbol, copies = Window.partitionBy("symbol"), Window.partitionBy("symbol", "span").orderBy("doc_id", "first")
+    varied = F.min("span").over(symbol) != F.max("span").over(symbol)
+    shared = every.select("*", varied.alias("varied"), F.count("*").over(symbol).alias("n")).where("n > 1 or span is null")
+    later = F.col("span").isNull() | (F.rank().over(copies) > 1)
+    placed = shared.select("doc_id", "first", "last", "symbol", "varied", later.alias("later")).where("varied or later")
+    placed = staged(placed, "placed_spans")
 
     unsure = placed.where("varied and not later").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "symbol")).alias("spans"))
     single = documents.join(unsure, "doc_id").mapInArrow(_windows(window), "doc_id long, first int, symbol long, span long")

@@ -4,7 +4,8 @@ import re
 import numpy as np
 import pytest
 
-from enrollkit.llm.repeated_passages import rounds_for, spans, without_repeated_passages
+from enrollkit.llm import repeated_passages
+from enrollkit.llm.repeated_passages import later_copies, rounds_for, spans, without_repeated_passages
 from enrollkit.sources.tables import read_table
 from tests.llm.texts import assorted, documents_of
 
@@ -63,3 +64,35 @@ def test_odd_rows(spark):
     out = sorted(map(tuple, without_repeated_passages(df).collect()), key=str)
     assert out == sorted([(5, 25, 0, text), (5, 25, 0, text), (None, 25, 0, text), (6, 27, 25, "a b"), (7, 0, 0, "")], key=str)
     assert without_repeated_passages(df.where("false")).count() == 0
+
+
+def test_spans_are_found_and_shuffled_once(spark, monkeypatch):
+    plans, staged = {}, repeated_passages.staged
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return staged(df, name)
+
+    monkeypatch.setattr(repeated_passages, "staged", kept)
+    texts = assorted(8)
+    assert found(without_repeated_passages(documents_of(spark, texts))) == expected(dict(enumerate(texts)), 20)
+    assert sum("symbol#" in line and "MapInArrow" in line and "last#" in line for p in plans.values() for line in p.splitlines()) == 1
+    assert plans["placed_spans"].count("Exchange hashpartitioning") == 1
+
+
+def test_copies_in_one_batch_are_not_compared_again():
+    content = np.array([7, 7, 7, 5, 7, 0], dtype=np.uint64)
+    document, first = np.array([3, 2, 2, 1, 2, 1]), np.array([0, 4, 9, 0, 4, 1])
+    # Two rows with one id are one document, so equal places are no copies.
+    assert later_copies(content, document, first).tolist() == [True, False, True, False, False, False]
+    assert not len(later_copies(content[:0], document[:0], first[:0]))
+
+
+def test_a_passage_shared_by_all_documents_meets_once_per_batch(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [f"a{i} {passage} b{i}" for i in range(500)]
+    assert found(without_repeated_passages(documents_of(spark, texts))) == expected(dict(enumerate(texts)), 20)
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    spans_of = rows.mapInArrow(repeated_passages._find_spans(20), repeated_passages._SPAN)
+    # Later copies have symbols of their own, so no group grows with the number of documents.
+    assert spans_of.groupBy("symbol", "span").count().agg({"count": "max"}).first()[0] == 1
